@@ -63,7 +63,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal_value(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
         return None
     if isinstance(v, (dt.date, pd.Timestamp, np.datetime64)):
         return pd.Timestamp(v)

@@ -21,6 +21,24 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds at least one visible data file at any depth."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        rel = files.next().getPath().toString()[len(p.toString()):]
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
+            return True
+    return False
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
@@ -78,20 +96,17 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         moved = spark.read.schema(df.schema).parquet(staged).select(*df.columns)
         if layout is not None:
             moved = layout(moved)
         elif partition_by:
             moved = moved.hint("rebalance", *partition_by)
-        w = moved.write.mode("overwrite")
+        w = moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         remove_own_folder(spark, staged)
 
 

@@ -3,6 +3,10 @@
 A rule holds only when it is true: a null comparison fails.  Comparisons follow
 Spark's double ordering, in which NaN lies above every number, so a NaN price
 passes ``> 0``.
+
+``tick_rule`` and ``trade_rule`` are plain conjunctions, so a ``filter`` on them
+reaches the Parquet scan as pushed filters (a filter drops null like false).
+Use ``fails`` to select the rows a rule rejects, nulls included.
 """
 
 from __future__ import annotations
@@ -17,9 +21,14 @@ def _holds(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def fails(rule: Column) -> Column:
+    """True when the rule is false or null."""
+    return ~_holds(rule)
+
+
 def tick_rule() -> Column:
     """Silver tick rule: price, volume, bid and ask positive, spread non-negative."""
-    return _holds(
+    return (
         (F.col("price") > 0)
         & (F.col("volume") > 0)
         & (F.col("bid_price") > 0)
@@ -30,7 +39,7 @@ def tick_rule() -> Column:
 
 def trade_rule() -> Column:
     """Silver trade rule: price and volume positive, latency present and non-negative."""
-    return _holds(
+    return (
         (F.col("price") > 0)
         & (F.col("volume") > 0)
         & (F.col("execution_latency_ms") >= 0)

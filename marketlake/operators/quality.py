@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.rules import TICK_QUALITY_RULES, TRADE_QUALITY_RULES, tick_rule, trade_rule
+from marketlake.functions.rules import TICK_QUALITY_RULES, TRADE_QUALITY_RULES, fails, tick_rule, trade_rule
 from marketlake.functions.time import event_timestamp, is_iso_datetime
 from marketlake.schemas import EVENT_KEY
 
@@ -37,7 +37,7 @@ def invalid_rows(df: DataFrame, rule: Column) -> DataFrame:
     A null rule counts as failing.  Identical rows collapse to one; Spark's
     grouping treats NaN as equal to NaN and null as equal to null.
     """
-    return df.filter(~rule).distinct()
+    return df.filter(fails(rule)).distinct()
 
 
 def invalid_ticks(df: DataFrame) -> DataFrame:
@@ -52,21 +52,19 @@ def dedup_events(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per event identity, keeping the least row by the other columns.
 
     Keys compare as exact text.  Among rows sharing a key the survivor is the
-    least by the remaining columns in table order, nulls first, so the result does
-    not depend on row order or partitioning.  The aggregate is partial on the map
-    side, so a hot key is pre-reduced before the shuffle.
+    least by the remaining columns in table order, nulls first (NaN above every
+    number), so the result does not depend on row order or partitioning.
+
+    Plan: one shuffle on the key, a sort within partitions and ``row_number``;
+    Spark adds a map-side top-1 (window group limit) that drops repeats before
+    the shuffle.  Repeats per key are few, so no key is hot.
     """
     keys = keys or EVENT_KEY
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    survivor = F.min(F.struct(*[F.col(c) for c in others])).alias("_survivor")
-    return (
-        df.groupBy(*keys)
-        .agg(survivor)
-        .select(*[F.col(k) for k in keys], *[F.col(f"_survivor.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    return df.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def with_event_time(df: DataFrame) -> DataFrame:

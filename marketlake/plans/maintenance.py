@@ -70,6 +70,8 @@ def compact(spark: SparkSession, path: str, partition_by: list[str] | None = Non
 
 
 def cluster_layout(partition_by: list[str], by: str, files: int):
+    """Range-partition on (partition columns, ``by``) into ``files`` writer tasks
+    and sort within each, so each value of ``by`` spans few files."""
     def layout(df: DataFrame) -> DataFrame:
         keys = [*partition_by, by]
         return df.repartitionByRange(files, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
@@ -78,11 +80,15 @@ def cluster_layout(partition_by: list[str], by: str, files: int):
 
 def cluster(spark: SparkSession, path: str, by: str = "stock_symbol", partition_by: list[str] | None = None,
             files: int | None = None) -> dict:
-    """Rewrite the table range-partitioned and sorted by ``by`` within each partition."""
+    """Rewrite the table range-partitioned and sorted by ``by`` within each partition.
+
+    Without ``files``, one writer task per table partition (at least one) keeps
+    the file count near the partition count.
+    """
     partition_by = list(partition_by or [])
     before = data_files(spark, path)
     df = spark.read.parquet(path)
-    n = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = files or partition_count(df, partition_by)
     layout = cluster_layout(partition_by, by, n)
     if partition_by:
         replace_partitions(spark, df, path, partition_by, layout)
@@ -91,18 +97,29 @@ def cluster(spark: SparkSession, path: str, by: str = "stock_symbol", partition_
     return {"files_before": before, "files_after": data_files(spark, path)}
 
 
+def partition_count(df: DataFrame, partition_by: list[str]) -> int:
+    """Distinct partition values of a table (answered from the file listing)."""
+    if not partition_by:
+        return 1
+    return max(1, df.select(*partition_by).distinct().count())
+
+
 def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FILES,
                    target_files: int = 1) -> tuple:
-    """Check, compact and cluster one table; returns its status row."""
+    """Check one table and, when it has enough files, compact and cluster it in a
+    single rewrite; returns its status row."""
     try:
         if not path_exists(spark, spec.path):
             return (spec.path, "failed", None, None, None, "table does not exist")
         before, due = needs_compaction_of(spark, spec.path, min_files)
         if not due:
             return (spec.path, "skipped", before, before, None, f"fewer than {min_files} files")
-        compact(spark, spec.path, list(spec.partition_by), target_files)
         if spec.cluster_by:
-            cluster(spark, spec.path, spec.cluster_by, list(spec.partition_by))
+            df = spark.read.parquet(spec.path)
+            files = partition_count(df, list(spec.partition_by)) * target_files
+            cluster(spark, spec.path, spec.cluster_by, list(spec.partition_by), files)
+        else:
+            compact(spark, spec.path, list(spec.partition_by), target_files)
         after = data_files(spark, spec.path)
         rows = spark.read.parquet(spec.path).count()
         return (spec.path, "rewritten", before, after, rows, None)

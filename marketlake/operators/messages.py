@@ -13,7 +13,7 @@ from marketlake.functions.time import bronze_date, event_timestamp, micros
 from marketlake.functions.topics import DEFAULT_TOPIC_PATTERN, topic_matches
 from marketlake.operators.avro import Field, decode_payloads, merged_fields
 from marketlake.schemas import COORDINATES, JSON_EVENT_SCHEMA
-from marketlake.sources.registry import SchemaEntry, namespaces
+from marketlake.sources.registry import SchemaEntry, bounded_registry, namespaces
 
 SHORT_FRAME = "short_frame"
 BAD_MAGIC = "bad_magic"
@@ -53,8 +53,8 @@ def frame_headers(envelopes: DataFrame) -> DataFrame:
 
 def resolve_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
     """Well-framed messages whose id has a registry row with a namespace."""
-    known = F.broadcast(registry.filter(F.col("namespace").isNotNull())
-                        .select("schema_id", "namespace", "subject", "version"))
+    known = bounded_registry(registry.filter(F.col("namespace").isNotNull())
+                             .select("schema_id", "namespace", "subject", "version"))
     framed = envelopes.filter(is_well_framed("value")).select(
         *COORDINATES, frame_schema_id("value").alias("schema_id"))
     return framed.join(known, "schema_id", "inner").select(
@@ -63,7 +63,7 @@ def resolve_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
 
 def unknown_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
     """Well-framed messages whose id is unregistered or has no namespace."""
-    known = F.broadcast(registry.filter(F.col("namespace").isNotNull()).select("schema_id"))
+    known = bounded_registry(registry.filter(F.col("namespace").isNotNull()).select("schema_id"))
     framed = envelopes.filter(is_well_framed("value")).select(
         *COORDINATES, frame_schema_id("value").alias("schema_id"))
     return framed.join(known, "schema_id", "left_anti").select(*COORDINATES, "schema_id")
@@ -84,7 +84,7 @@ def route(envelopes: DataFrame, registry: DataFrame, entries: dict[int, SchemaEn
           keep: list[str] | None = None) -> Routing:
     """Classify framed messages: short frame, bad magic, unknown schema, or decodable."""
     keep = keep or COORDINATES
-    ns_of = F.broadcast(registry.select("schema_id", "namespace"))
+    ns_of = bounded_registry(registry.select("schema_id", "namespace"), max(len(entries), 1))
     framed = envelopes.select(
         *keep, "value",
         is_well_framed("value").alias("_framed"),

@@ -20,7 +20,7 @@ from marketlake.sources.fs import replace_partitions, replace_table, write_table
 from marketlake.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-13"
-DEFAULT_INSTANT = dt.datetime(2024, 3, 13, 18, 0, 0)
+DEFAULT_INSTANT = dt.datetime(2024, 3, 13, 18, 0, 0, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------------------
@@ -93,7 +93,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
     """
     prepare(spark)
     d = r.parse_day(day)
-    start = dt.datetime.combine(d, dt.time())
+    start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     rule = spec.rule()
 
@@ -129,7 +129,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
 def windows_of_day(spark: SparkSession, root: str, table: str, day: str) -> DataFrame:
     """Metric rows of every window overlapping a UTC day."""
     d = r.parse_day(day)
-    start = dt.datetime.combine(d, dt.time())
+    start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     return (
         spark.read.parquet(f"{root}/{table}")

@@ -48,6 +48,9 @@ def namespaces(entries: dict[int, SchemaEntry]) -> dict[str, list[SchemaEntry]]:
     return out
 
 
-def registry_dimension(registry: DataFrame, entries: dict[int, SchemaEntry]) -> DataFrame:
-    """The registry as a join side, broadcast since ``load_registry`` bounded its size."""
-    return F.broadcast(registry.select("schema_id", "subject", "version", "namespace"))
+def bounded_registry(registry: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
+    """The registry as a join side: broadcast after its size is checked, else a
+    plain join side that Spark shuffles."""
+    if registry.count() <= max_entries:
+        return F.broadcast(registry)
+    return registry

@@ -62,3 +62,16 @@ def test_exchange_shares_sum_to_one(spark, sf_small):
     df = pa.exchange_volume_share(spark, sf_small).toPandas()
     sums = df.groupby("trade_date")["share"].sum()
     assert ((sums - 1).abs() < 1e-9).all()
+
+
+def test_rolling_with_narrow_buckets_is_unchanged(spark, sf_small):
+    from marketlake.operators import rolling
+    from marketlake.plans.metrics import silver_ticks_of
+    from tests.conftest import assert_frames_match
+    ticks = silver_ticks_of(spark, sf_small)
+    wide = rolling.rolling_avg_price(ticks).toPandas()
+    narrow = rolling.rolling_avg_price(ticks, bucket_us=60_000_000).toPandas()
+    assert_frames_match(narrow, wide, rtol=1e-9)
+    wide = rolling.price_anomalies(ticks).toPandas()
+    narrow = rolling.price_anomalies(ticks, bucket_us=45_000_000).toPandas()
+    assert_frames_match(narrow, wide, rtol=1e-9)

@@ -62,7 +62,8 @@ def test_backfill_equals_full_rebuild(spark, sf_small, tmp_path):
                         root, silver.TICKS)
     recovery.backfill_ticks(spark, bronze, root, day)
     full_silver = q.silver_ticks(bronze)
-    start, end = dt.datetime(2024, 3, 13), dt.datetime(2024, 3, 14)
+    start = dt.datetime(2024, 3, 13, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
     got = silver.read_silver(spark, root, silver.TICKS).filter(F.col("event_date") == day)
     assert_frames_match(got.toPandas(), full_silver.filter(F.col("event_date") == day).toPandas())
     for table, metric in silver.TICKS.metrics.items():

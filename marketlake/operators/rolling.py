@@ -30,19 +30,18 @@ def trailing_frame(ticks: DataFrame, span_us: int, stats: dict[str, Column], inc
     reach = -(-span_us // width)  # buckets after a row's own whose spans reach back to it
     timed = ticks.filter(F.col("event_timestamp").isNotNull()).withColumn("_us", micros("event_timestamp"))
     bucket = F.col("_us") - F.pmod(F.col("_us"), F.lit(width))
-    own = timed.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    context = (
-        timed.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+    # One pass: copy 0 is the row itself, copies 1..reach are context rows.
+    both = (
+        timed.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(reach))))
         .withColumn("_bucket", bucket + F.col("_ahead") * F.lit(width))
+        .withColumn("_own", F.col("_ahead") == 0)
         .drop("_ahead")
-        .withColumn("_own", F.lit(False))
     )
     frame = (
         Window.partitionBy("stock_symbol", "_bucket")
         .orderBy("_us")
         .rangeBetween(-span_us, 0 if include_now else -1)
     )
-    both = own.unionByName(context)
     out = both.select("*", *[expr.over(frame).alias(name) for name, expr in stats.items()])
     return out.filter(F.col("_own")).drop("_us", "_bucket", "_own")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import asof, bars, daily, rolling
 from marketlake.plans.metrics import silver_ticks_of, silver_trades_of
 from marketlake.plans.quality import SILVER_TICKS_CTE, SILVER_TRADES_CTE
+from marketlake.session import work_root
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +66,16 @@ def latest_quote_per_symbol(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
-    """Each clean trade with the prevailing clean quote of its symbol."""
-    return asof.prevailing_quotes(silver_trades_of(spark, root), silver_ticks_of(spark, root))
+    """Each clean trade with the prevailing clean quote of its symbol.
+
+    The as-of join reads each side twice (in-bucket pass and carry-in table), so
+    the narrow silver projections it needs are checkpointed once to the shared
+    checkpoint folder instead of deduplicating bronze twice.
+    """
+    work_root(spark)
+    trades = silver_trades_of(spark, root).select(*asof.TRADE_COLUMNS).checkpoint()
+    ticks = silver_ticks_of(spark, root).select(*asof.QUOTE_COLUMNS).checkpoint()
+    return asof.prevailing_quotes(trades, ticks)
 
 
 def effective_spread(spark: SparkSession, root: str) -> DataFrame:

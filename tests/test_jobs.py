@@ -142,3 +142,17 @@ def test_maintenance_continues_after_a_failure(spark, sf_small, tmp_path):
     assert status["small"].status == "skipped"
     assert status["missing"].status == "failed"
     assert status["big"].status == "rewritten" and status["big"].rows == bronze.count()
+
+
+def test_cli_rejects_malformed_date(capsys):
+    from marketlake import cli
+    assert cli.main(["replay", "--bronze", "x", "--out", "y", "--date", "2024-3-13"]) == 2
+    assert "yyyy-mm-dd" in capsys.readouterr().err
+
+
+def test_cli_replay(spark, sf_small, tmp_path, capsys):
+    from marketlake import cli
+    assert cli.main(["replay", "--bronze", sf_small, "--out", str(tmp_path), "--date", "2024-03-13",
+                     "--symbol", "AAPL"], spark=spark) == 0
+    out = capsys.readouterr().out
+    assert "price_ticks" in out and "trade_events" in out

@@ -26,6 +26,7 @@ def test_matches_reference_sql(spark, sf_small, query, sql):
 
 
 def _tick(eid, time, price, volume, bid, ask, spread):
+    # Made-up ticks for the golden windows.
     return ("v1", eid, "price_tick", f"2024-01-01T{time}Z", "AAPL", float(price), volume,
             float(bid), float(ask), float(spread), "NYSE", "QUOTE_UPDATE", "OPEN", dt.date(2024, 1, 1))
 
@@ -59,6 +60,7 @@ def test_golden_ohlc_and_spread(spark):
 
 
 def _trade(eid, sec, price, volume, side, latency):
+    # Made-up trades for the golden windows.
     return ("v1", eid, "T" + eid, "trade_executed", f"2024-01-01T12:00:0{sec}Z", "AAPL", float(price), volume,
             "ACC1", "ACC2", side, "NYSE", "MARKET", latency, dt.date(2024, 1, 1))
 

@@ -104,3 +104,30 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     one = q.dedup_events(bronze.repartition(1))
     many = q.dedup_events(bronze.repartition(13, "price"))
     assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+ARROW_TYPES = {"boolean": "bool", "int": "int32", "long": "int64", "float": "float32", "double": "float64",
+               "bytes": "binary", "string": "string"}
+
+
+@st.composite
+def columns(draw):
+    t = draw(st.sampled_from(TYPES))
+    nullable = draw(st.booleans())
+    f = Field("c", t, draw(st.sampled_from([0, 1])) if nullable else None)
+    values = draw(st.lists(st.none() | VALUES[t], min_size=1, max_size=30))
+    return f, values
+
+
+@settings(max_examples=300, deadline=None)
+@given(columns())
+def test_vectorized_encoding_matches_row_encoding(column):
+    import pyarrow as pa
+    from marketlake.operators.avro import _encode_column
+    f, values = column
+    encoded = _encode_column(pa.array(values, ARROW_TYPES[f.type]), f).to_pylist()
+    for v, got in zip(values, encoded):
+        if v is None and not f.nullable:
+            assert got is None
+        else:
+            assert got == _encode([f], [v])

@@ -223,3 +223,21 @@ def offset_gaps(envelopes: DataFrame, block: int = 1 << 20) -> DataFrame:
     )
     return inner.unionByName(outer).withColumn(
         "missing", F.col("gap_end") - F.col("gap_start") + 1)
+
+
+def dead_letter_summary(envelopes: DataFrame, topic: str = "dlq_events") -> DataFrame:
+    """Dead-letter messages per reason and broker day: count, first and last
+    broker time, and the longest detail text.  Values are JSON objects with
+    ``reason`` and ``detail``; other values count under a null reason."""
+    parsed = F.from_json(F.col("value").cast("string"), "reason string, detail string")
+    return (
+        envelopes.filter(F.col("topic") == F.lit(topic))
+        .select(parsed.alias("_e"), "timestamp")
+        .groupBy(F.col("_e.reason").alias("reason"), F.to_date("timestamp").alias("broker_day"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.max(F.length("_e.detail")).alias("max_detail_chars"),
+        )
+    )

@@ -93,6 +93,16 @@ def price_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return rolling.price_anomalies(silver_ticks_of(spark, root))
 
 
+def order_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bought versus sold volume per symbol and their imbalance."""
+    return daily.order_flow_imbalance(silver_trades_of(spark, root))
+
+
+def symbol_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ticks, trades and first and last event time per symbol over both streams."""
+    return daily.symbol_day_activity(silver_ticks_of(spark, root), silver_trades_of(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -227,3 +237,24 @@ s AS (
                RANGE BETWEEN INTERVAL 5 MINUTES PRECEDING AND CURRENT ROW EXCLUDE GROUP))
 SELECT event_id, event_time, stock_symbol, event_timestamp, price, (price - m) / sd AS z_score
 FROM s WHERE n >= 2 AND sd <> 0 AND NOT isnan((price - m) / sd) AND abs((price - m) / sd) > 4"""
+
+ORDER_FLOW_IMBALANCE_SQL = f"""
+WITH {SILVER_TRADES_CTE},
+s AS (SELECT trade_date, stock_symbol,
+             sum(CASE WHEN trade_type = 'BUY' THEN volume ELSE 0 END)::BIGINT AS buy_volume,
+             sum(CASE WHEN trade_type = 'SELL' THEN volume ELSE 0 END)::BIGINT AS sell_volume
+      FROM {_TRADES_DATED} GROUP BY 1, 2)
+SELECT *, CASE WHEN buy_volume + sell_volume > 0
+               THEN (buy_volume - sell_volume)::DOUBLE / (buy_volume + sell_volume) END AS imbalance
+FROM s"""
+
+SYMBOL_DAY_ACTIVITY_SQL = f"""
+WITH {SILVER_TICKS_CTE}, {SILVER_TRADES_CTE},
+k AS (SELECT trade_date, stock_symbol, count(*)::BIGINT AS ticks, min(event_timestamp) AS kf, max(event_timestamp) AS kl
+      FROM {_TICKS_DATED} GROUP BY 1, 2),
+t AS (SELECT trade_date, stock_symbol, count(*)::BIGINT AS trades, min(event_timestamp) AS tf, max(event_timestamp) AS tl
+      FROM {_TRADES_DATED} GROUP BY 1, 2)
+SELECT coalesce(k.trade_date, t.trade_date) AS trade_date, coalesce(k.stock_symbol, t.stock_symbol) AS stock_symbol,
+       coalesce(ticks, 0)::BIGINT AS ticks, coalesce(trades, 0)::BIGINT AS trades,
+       least(kf, tf) AS first_event, greatest(kl, tl) AS last_event
+FROM k FULL OUTER JOIN t ON k.trade_date = t.trade_date AND k.stock_symbol = t.stock_symbol"""

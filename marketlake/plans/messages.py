@@ -79,6 +79,11 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     return m.offset_gaps(_avro(spark, root))
 
 
+def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-letter topic messages per reason and broker day."""
+    return m.dead_letter_summary(_avro(spark, root))
+
+
 def _routing(spark: SparkSession, root: str, keep: list[str] | None = None):
     registry = _registry(spark, root)
     entries = load_registry(registry)
@@ -259,3 +264,13 @@ SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt -
 FROM (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
       FROM (SELECT DISTINCT topic, "partition", "offset" FROM avro_messages))
 WHERE nxt > "offset" + 1"""
+
+DEAD_LETTER_SUMMARY_SQL = """
+WITH d AS (
+  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'
+              THEN decode(value)::JSON END AS j, timezone('UTC', "timestamp") AS ts
+  FROM avro_messages WHERE topic = 'dlq_events')
+SELECT CASE WHEN json_type(j, '$.reason') = 'VARCHAR' THEN j ->> '$.reason' END AS reason,
+       CAST(ts AS DATE) AS broker_day, count(*)::BIGINT AS messages, min(ts) AS first_seen, max(ts) AS last_seen,
+       max(length(CASE WHEN json_type(j, '$.detail') = 'VARCHAR' THEN j ->> '$.detail' END))::INTEGER AS max_detail_chars
+FROM d GROUP BY 1, 2"""

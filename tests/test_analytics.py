@@ -20,6 +20,8 @@ CASES = [
     (pa.effective_spread, pa.EFFECTIVE_SPREAD_SQL),
     (pa.rolling_avg_price, pa.ROLLING_AVG_PRICE_SQL),
     (pa.price_anomalies, pa.PRICE_ANOMALIES_SQL),
+    (pa.order_flow_imbalance, pa.ORDER_FLOW_IMBALANCE_SQL),
+    (pa.symbol_day_activity, pa.SYMBOL_DAY_ACTIVITY_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (pm.late_messages, pm.LATE_MESSAGES_SQL),
     (pm.redelivered_messages, pm.REDELIVERED_MESSAGES_SQL),
     (pm.offset_gaps, pm.OFFSET_GAPS_SQL),
+    (pm.dead_letter_summary, pm.DEAD_LETTER_SUMMARY_SQL),
 ]
 
 

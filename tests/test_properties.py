@@ -131,3 +131,33 @@ def test_vectorized_encoding_matches_row_encoding(column):
             assert got is None
         else:
             assert got == _encode([f], [v])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(records(), min_size=1, max_size=6), st.data())
+def test_batch_decoding_matches_row_decoding(batch, data):
+    """Whole batches decode like single datums, including cut and padded ones."""
+    import pyarrow as pa
+    from marketlake.operators.avro import decode_batch
+    fields = batch[0][0]
+    payloads = []
+    for f2, values in batch:
+        raw = _encode(fields, values) if f2 == fields else _encode(f2, values)
+        choice = data.draw(st.sampled_from(["whole", "cut", "pad", "null"]))
+        if choice == "cut" and raw:
+            raw = raw[:data.draw(st.integers(0, len(raw) - 1))]
+        elif choice == "pad":
+            raw = raw + b"\x01"
+        payloads.append(None if choice == "null" else raw)
+    ok, cols = decode_batch(pa.array(payloads, pa.binary()), fields, True, False)
+    for i, p in enumerate(payloads):
+        try:
+            expected = None if p is None else decode_record(p, fields)
+        except AvroDecodeError:
+            expected = None
+        assert bool(ok[i]) == (expected is not None)
+        got = [c[i].as_py() for c in cols]
+        if expected is None:
+            assert all(v is None for v in got)
+        else:
+            assert all(_same(a, b) for a, b in zip(expected, got)), (expected, got)

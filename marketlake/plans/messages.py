@@ -11,7 +11,7 @@ from marketlake.functions.time import bronze_date
 from marketlake.operators import messages as m
 from marketlake.operators import publish
 from marketlake.operators.avro import decode_payloads
-from marketlake.schemas import COORDINATES, TICK_COLUMNS, TRADE_COLUMNS
+from marketlake.schemas import COORDINATES, TRADE_COLUMNS
 from marketlake.session import prepare, run_folder
 from marketlake.sources.registry import load_registry
 from marketlake.sources.tables import read_table

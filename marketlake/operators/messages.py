@@ -180,10 +180,20 @@ def message_lag_quantiles(envelopes: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def redelivered_messages(envelopes: DataFrame) -> DataFrame:
-    """Values delivered two or more times to one topic partition."""
+    """Values delivered two or more times to one topic partition.
+
+    Values can be kilobytes long and most occur once, so repeats are first found
+    on a narrow key, (topic, partition, 64-bit hash, length), which is all the
+    first shuffle carries.  Only messages whose narrow key repeats are then
+    grouped by their exact bytes, so hash collisions cannot merge values.
+    """
+    keyed = envelopes.filter(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value")) \
+        .withColumn("_n", F.length("value"))
+    narrow = ["topic", "partition", "_h", "_n"]
+    repeated = keyed.groupBy(*narrow).count().filter(F.col("count") >= 2).drop("count")
+    candidates = keyed.join(repeated, narrow, "left_semi")
     return (
-        envelopes.filter(F.col("value").isNotNull())
-        .groupBy("topic", "partition", "value")
+        candidates.groupBy("topic", "partition", "value")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("offset").alias("first_offset"),

@@ -99,9 +99,11 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
 
     # Every event within reach of day D has a written date in D-1..D+1, and all
     # copies of one event share their time text, so deduplication over those
-    # dates is exact for the keys it covers.
-    nearby = bronze.filter(F.col("event_date").between(F.lit(d - dt.timedelta(days=1)),
-                                                       F.lit(d + dt.timedelta(days=1))))
+    # dates is exact for the keys it covers.  Rows without a written date are
+    # read too: a copy may lack it, and the survivor is chosen among all copies.
+    nearby = bronze.filter(
+        F.col("event_date").between(F.lit(d - dt.timedelta(days=1)), F.lit(d + dt.timedelta(days=1)))
+        | F.col("event_date").isNull())
     nearby = r.replay_by_symbol(nearby, symbol)
     fresh = q.silver_events(nearby, rule)
     replace_partitions(spark, fresh.filter(F.col("event_date") == F.lit(d)), f"{root}/{spec.events}",

@@ -46,6 +46,12 @@ def sf_small() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture(scope="session")
 def sf_medium() -> str:
     return os.path.join(data_dir(), "sf0.01")

@@ -54,8 +54,9 @@ def test_replay_filter_prunes_partitions(spark, sf_small, tmp_path):
     assert "PartitionFilters" in plan and "event_date" in plan
 
 
-def test_backfill_equals_full_rebuild(spark, sf_small, tmp_path):
-    bronze = read_table(spark, sf_small, "tick_bronze")
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_backfill_equals_full_rebuild(spark, request, folder, tmp_path):
+    bronze = read_table(spark, request.getfixturevalue(folder), "tick_bronze")
     day = "2024-03-13"
     root = str(tmp_path)
     silver.build_silver(spark, bronze.filter(F.col("event_date").isNull() | (F.col("event_date") != day)),

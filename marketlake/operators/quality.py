@@ -48,7 +48,7 @@ def invalid_trades(df: DataFrame) -> DataFrame:
     return invalid_rows(df, trade_rule())
 
 
-def dedup_events(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dedup_events(df: DataFrame, keys: list[str] | None = None, cluster: list[str] | None = None) -> DataFrame:
     """One row per event identity, keeping the least row by the other columns.
 
     Keys compare as exact text.  Among rows sharing a key the survivor is the
@@ -58,15 +58,38 @@ def dedup_events(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     Plan: one shuffle on the key, a sort within partitions and ``row_number``;
     Spark adds a map-side top-1 (window group limit) that drops repeats before
     the shuffle.  Repeats per key are few, so no key is hot.
+
+    ``cluster`` names columns that are functions of the key (such as a time
+    slice of ``event_time``).  Rows are then shuffled on those columns instead,
+    and a following aggregation grouped by them needs no shuffle of its own.
     """
     keys = keys or EVENT_KEY
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in keys and c not in (cluster or [])]
     if not others:
         return df.dropDuplicates(keys)
-    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    if cluster:
+        df = df.repartition(*[F.col(c) for c in cluster])
+    first = Window.partitionBy(*keys, *(cluster or [])).orderBy(*[F.col(c).asc_nulls_first() for c in others])
     return df.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def timed_silver_events(df: DataFrame, rule: Column, cluster: Column, cluster_name: str) -> DataFrame:
+    """Silver events that carry a timestamp, deduplicated on a partitioning by
+    (stock_symbol, ``cluster``), where ``cluster`` is a function of the event time.
+
+    Copies of one event share their time text and hence their timestamp, so
+    filtering untimed rows before deduplication keeps the survivor unchanged.
+    """
+    timed = (
+        valid_rows(df, rule)
+        .withColumn("event_timestamp", event_timestamp("event_time"))
+        .filter(F.col("event_timestamp").isNotNull())
+        .withColumn(cluster_name, cluster)
+    )
+    deduped = dedup_events(timed, cluster=["stock_symbol", cluster_name])
+    return deduped.withColumn("event_date", F.to_date("event_timestamp"))
+
+
 def with_event_time(df: DataFrame) -> DataFrame:
     """Add ``event_timestamp`` and replace ``event_date`` by its UTC date."""
     out = df.withColumn("event_timestamp", event_timestamp("event_time"))

@@ -25,6 +25,17 @@ WINDOW_SIZE_US = 60_000_000
 WINDOW_SLIDE_US = 10_000_000
 
 WINDOW_KEY = ["window_start", "window_end", "stock_symbol"]
+SLICE_COLUMN = "_slice"
+
+
+def slice_start(time_col: str = "event_timestamp", slide_us: int = WINDOW_SLIDE_US) -> Column:
+    """Start, in epoch microseconds, of the slide-wide slice holding the time.
+
+    Input already carrying a ``_slice`` column of this width (for example from
+    a deduplication partitioned on it) is aggregated without another shuffle.
+    """
+    us = micros(time_col)
+    return us - F.pmod(us, F.lit(slide_us))
 
 
 def sliding_window(df: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
@@ -45,12 +56,10 @@ def sliced_window_agg(df: DataFrame, slice_aggs: list[Column], window_aggs: list
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     fan_out = size_us // slide_us
-    us = micros(time_col)
-    sliced = (
-        df.filter(F.col(time_col).isNotNull())
-        .groupBy(group, (us - F.pmod(us, F.lit(slide_us))).alias("_slice"))
-        .agg(*slice_aggs)
-    )
+    timed = df.filter(F.col(time_col).isNotNull())
+    if SLICE_COLUMN not in df.columns:
+        timed = timed.withColumn(SLICE_COLUMN, slice_start(time_col, slide_us))
+    sliced = timed.groupBy(group, SLICE_COLUMN).agg(*slice_aggs)
     windows = (
         sliced.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
         .withColumn("_ws", F.col("_slice") - F.col("_k") * F.lit(slide_us))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.rules import tick_rule, trade_rule
 from marketlake.operators import quality as q
 from marketlake.operators import windows as w
 from marketlake.plans.quality import SILVER_TICKS_CTE, SILVER_TRADES_CTE
@@ -21,24 +22,31 @@ def silver_trades_of(spark: SparkSession, root: str) -> DataFrame:
     return q.silver_trades(read_table(spark, root, "trade_bronze"))
 
 
+def sliced_silver(spark: SparkSession, root: str, table: str, rule) -> DataFrame:
+    """Timestamped silver events deduplicated on their (symbol, 10 s slice)
+    partitioning, ready for the sliding-window metrics without another shuffle."""
+    prepare(spark)
+    return q.timed_silver_events(read_table(spark, root, table), rule(), w.slice_start(), w.SLICE_COLUMN)
+
+
 def ohlc_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLC and volume per symbol, every ten seconds."""
-    return w.ohlc(silver_ticks_of(spark, root))
+    return w.ohlc(sliced_silver(spark, root, "tick_bronze", tick_rule))
 
 
 def spread_metrics(spark: SparkSession, root: str) -> DataFrame:
     """One-minute mean, greatest and least quoted spread per symbol, every ten seconds."""
-    return w.spread_metrics(silver_ticks_of(spark, root))
+    return w.spread_metrics(sliced_silver(spark, root, "tick_bronze", tick_rule))
 
 
 def vwap_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute volume-weighted average trade price per symbol, every ten seconds."""
-    return w.vwap(silver_trades_of(spark, root))
+    return w.vwap(sliced_silver(spark, root, "trade_bronze", trade_rule))
 
 
 def buy_sell_volume(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bought and sold volume per symbol, every ten seconds."""
-    return w.buy_sell_volume(silver_trades_of(spark, root))
+    return w.buy_sell_volume(sliced_silver(spark, root, "trade_bronze", trade_rule))
 
 
 def latency_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="marketlake-")
         spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        # Dataset.checkpoint() writes under the context's folder; use the same one.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -2,8 +2,8 @@
 
 * ``needs_compaction``: a table with at least ``min_files`` data files (5 by
   default) is worth rewriting; fewer files skip both compaction and clustering.
-* ``compact``: rewrite into at most ``target_files`` files per partition, same
-  rows and partitioning.
+* ``compact``: rewrite into fewer, larger files, same rows and partitioning (at
+  most ``target_files`` per partition when given).
 * ``cluster``: rewrite with rows range-partitioned and sorted by a column, so
   each value's rows sit in few files and Parquet min/max statistics skip the rest.
 * ``maintain_tables``: run the three over many tables; one failure does not stop
@@ -23,10 +23,13 @@ from pyspark.sql import types as T
 
 from marketlake.plans.silver import EVENT_PARTITIONS, METRIC_PARTITIONS, SILVER_TABLES, build_all_silver
 from marketlake.session import prepare, run_folder
-from marketlake.sources.fs import path_exists, replace_partitions, replace_table, spread_layout
+from marketlake.sources.fs import (
+    path_exists, rebalance_layout, replace_partitions, replace_table, spread_layout, table_bytes,
+)
 from marketlake.sources.tables import read_table
 
 MIN_FILES = 5
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -56,12 +59,17 @@ def needs_compaction_of(spark: SparkSession, path: str, min_files: int = MIN_FIL
 
 
 def compact(spark: SparkSession, path: str, partition_by: list[str] | None = None,
-            target_files: int = 1) -> dict:
-    """Rewrite the table into at most ``target_files`` files per partition."""
+            target_files: int | None = None) -> dict:
+    """Rewrite the table into fewer, larger files, keeping its partitioning.
+
+    With ``target_files``, each partition gets at most that many files (one
+    writer task per file).  Without it, adaptive execution sizes the files,
+    splitting hot partitions and merging small ones.
+    """
     partition_by = list(partition_by or [])
     before = data_files(spark, path)
     df = spark.read.parquet(path)
-    layout = spread_layout(partition_by, target_files)
+    layout = spread_layout(partition_by, target_files) if target_files else rebalance_layout(partition_by)
     if partition_by:
         replace_partitions(spark, df, path, partition_by, layout)
     else:
@@ -88,7 +96,7 @@ def cluster(spark: SparkSession, path: str, by: str = "stock_symbol", partition_
     partition_by = list(partition_by or [])
     before = data_files(spark, path)
     df = spark.read.parquet(path)
-    n = files or partition_count(df, partition_by)
+    n = files or clustered_file_count(spark, path, partition_by)
     layout = cluster_layout(partition_by, by, n)
     if partition_by:
         replace_partitions(spark, df, path, partition_by, layout)
@@ -104,8 +112,17 @@ def partition_count(df: DataFrame, partition_by: list[str]) -> int:
     return max(1, df.select(*partition_by).distinct().count())
 
 
+def clustered_file_count(spark: SparkSession, path: str, partition_by: list[str],
+                         target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Writer tasks for a clustered rewrite: one per target-size slice of the
+    data, and at least one per partition value."""
+    df = spark.read.parquet(path)
+    by_size = -(-table_bytes(spark, path) // target_file_bytes)
+    return max(1, partition_count(df, partition_by), by_size)
+
+
 def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FILES,
-                   target_files: int = 1) -> tuple:
+                   target_files: int | None = None) -> tuple:
     """Check one table and, when it has enough files, compact and cluster it in a
     single rewrite; returns its status row."""
     try:
@@ -115,8 +132,7 @@ def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FI
         if not due:
             return (spec.path, "skipped", before, before, None, f"fewer than {min_files} files")
         if spec.cluster_by:
-            df = spark.read.parquet(spec.path)
-            files = partition_count(df, list(spec.partition_by)) * target_files
+            files = clustered_file_count(spark, spec.path, list(spec.partition_by))
             cluster(spark, spec.path, spec.cluster_by, list(spec.partition_by), files)
         else:
             compact(spark, spec.path, list(spec.partition_by), target_files)

@@ -39,6 +39,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a table folder (file-system metadata only)."""
+    p, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
@@ -71,6 +77,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def rebalance_layout(partition_by: list[str]):
+    """Layout sized by adaptive execution: partitions split or merged toward the
+    advisory partition size, so hot partition values get several files and small
+    ones share a task."""
+    def layout(df: DataFrame) -> DataFrame:
+        return df.hint("rebalance", *partition_by)
+    return layout
+
+
 def spread_layout(partition_by: list[str], files_per_partition: int):
     """Layout giving each partition value at most ``files_per_partition`` files:
     rows are hashed into that many buckets per value, one writer task per bucket."""

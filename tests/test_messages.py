@@ -67,7 +67,7 @@ def test_fixed_bytes_decode(spark, sf_small):
         decode_record(b"", fields[1][1])
 
 
-def _jvm_decode(spark, schema_json, payload):
+def _jvm_decode(spark, schema_json, payload, allow_trailing=False):
     """Decode with the Apache Avro Java reader; None when the bytes are not exactly one datum."""
     jvm = spark.sparkContext._jvm
     schema = jvm.org.apache.avro.Schema.Parser().parse(schema_json)
@@ -75,7 +75,7 @@ def _jvm_decode(spark, schema_json, payload):
     decoder = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(payload), None)
     try:
         record = reader.read(None, decoder)
-        if not decoder.isEnd():
+        if not allow_trailing and not decoder.isEnd():
             return None
     except Exception:
         return None
@@ -172,3 +172,15 @@ def test_publish_json_round_trip(spark, sf_small):
     source = [repr(tuple(row[c] for c in TICK_COLUMNS[:-1])) for row in rows
               if not (isinstance(row.price, float) and math.isnan(row.price))]
     assert sorted(parsed) == sorted(source)
+
+
+def test_fixed_schema_ingestion_agrees_with_java_reader(spark, sf_small):
+    from marketlake.plans import streams
+    fields = _registry_fields(spark, sf_small)
+    streamed = sorted(repr(tuple(r)[:14]) for r in streams.ingest_avro_trades(spark, sf_small).collect())
+    expected = []
+    msgs = spark.read.parquet(f"{sf_small}/avro_messages.parquet").filter(F.col("topic") == "trade_events").collect()
+    for m in msgs:
+        rec = None if m.value is None else _jvm_decode(spark, fields[2][0], bytes(m.value)[5:], allow_trailing=True)
+        expected.append(repr(tuple(rec) if rec is not None else (None,) * 14))
+    assert streamed == sorted(expected)

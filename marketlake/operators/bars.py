@@ -28,13 +28,24 @@ def _bar_aggs() -> list[Column]:
     ]
 
 
+MINUTE_COLUMN = "minute_start"
+
+
+def minute_start() -> Column:
+    """The UTC minute holding the event timestamp."""
+    return F.date_trunc("minute", "event_timestamp")
+
+
 def minute_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per (UTC minute, symbol) holding at least one timestamped tick."""
-    return (
-        ticks.filter(F.col("event_timestamp").isNotNull())
-        .groupBy(F.date_trunc("minute", "event_timestamp").alias("minute_start"), "stock_symbol")
-        .agg(*_bar_aggs())
-    )
+    """One bar per (UTC minute, symbol) holding at least one timestamped tick.
+
+    Input already carrying ``minute_start`` (for example from a deduplication
+    partitioned on (symbol, minute)) is aggregated without another shuffle.
+    """
+    timed = ticks.filter(F.col("event_timestamp").isNotNull())
+    if MINUTE_COLUMN not in ticks.columns:
+        timed = timed.withColumn(MINUTE_COLUMN, minute_start())
+    return timed.groupBy(MINUTE_COLUMN, "stock_symbol").agg(*_bar_aggs())
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
@@ -53,11 +64,13 @@ def bar_volatility(ticks: DataFrame) -> DataFrame:
     window that pairs consecutive minutes runs over at most 1,440 rows per
     (symbol, date) partition however many ticks a hot symbol has.
     """
+    timed = ticks.filter(F.col("event_timestamp").isNotNull())
+    if MINUTE_COLUMN not in ticks.columns:
+        timed = timed.withColumn(MINUTE_COLUMN, minute_start())
     closes = (
-        ticks.filter(F.col("event_timestamp").isNotNull())
-        .groupBy("stock_symbol", F.date_trunc("minute", "event_timestamp").alias("minute_start"))
+        timed.groupBy("stock_symbol", MINUTE_COLUMN)
         .agg(F.max(_by_time("price")).getField("price").alias("close"))
-        .withColumn("trade_date", F.to_date("minute_start"))
+        .withColumn("trade_date", F.to_date(MINUTE_COLUMN))
     )
     ordered = Window.partitionBy("stock_symbol", "trade_date").orderBy("minute_start")
     returns = closes.withColumn("ret", F.ln(F.col("close") / F.lag("close").over(ordered)))

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.rules import tick_rule
 from marketlake.operators import asof, bars, daily, rolling
+from marketlake.operators import quality as q
 from marketlake.plans.metrics import silver_ticks_of, silver_trades_of
 from marketlake.plans.quality import SILVER_TICKS_CTE, SILVER_TRADES_CTE
-from marketlake.session import work_root
+from marketlake.session import prepare, work_root
+from marketlake.sources.tables import read_table
+
+
+def minute_silver_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamped silver ticks deduplicated on their (symbol, minute) partitioning."""
+    prepare(spark)
+    return q.timed_silver_events(read_table(spark, root, "tick_bronze"), tick_rule(), bars.minute_start(),
+                                 bars.MINUTE_COLUMN)
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Non-overlapping one-minute bars per symbol."""
-    return bars.minute_bars(silver_ticks_of(spark, root))
+    return bars.minute_bars(minute_silver_ticks(spark, root))
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +32,7 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Daily realized volatility per symbol from one-minute closes."""
-    return bars.bar_volatility(silver_ticks_of(spark, root))
+    return bars.bar_volatility(minute_silver_ticks(spark, root))
 
 
 def daily_trading_kpis(spark: SparkSession, root: str) -> DataFrame:

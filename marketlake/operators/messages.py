@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.frames import frame_magic, frame_payload, frame_schema_id, is_well_framed
 from marketlake.functions.time import bronze_date, event_timestamp, micros
@@ -27,17 +28,37 @@ def select_topics(envelopes: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) ->
     return envelopes.filter(topic_matches(pattern))
 
 
+def _json_fields(text: Column, schema) -> list[Column]:
+    """The schema's fields of a JSON object text.
+
+    ``from_json`` yields null for bad JSON, non-objects and mistyped numeric
+    fields, and keeps a number in a text field as Spark renders it (``1.50``
+    reads as ``1.5``).  For text fields the JSON type is also checked on a
+    variant parse (on the JVM): a boolean, object or array is a wrong type and
+    gives null.
+    """
+    parsed = F.from_json(text, schema)
+    variant = F.try_parse_json(text)
+    out = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{f.name}", "variant"))
+            wrong = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("BOOLEAN"))
+            value = F.when(~F.coalesce(wrong, F.lit(False)), value)
+        out.append(value.alias(f.name))
+    return out
+
+
 def decode_json(envelopes: DataFrame, schema=JSON_EVENT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
     """Parse each UTF-8 JSON value into the schema's fields, flattened.
 
     Bad JSON or a non-object gives all-null fields, a mistyped field gives null in
-    that field only, extra fields are ignored.
+    that field only, a number in a text field keeps its text, extra fields are
+    ignored.
     """
     keep = COORDINATES if keep is None else keep
-    parsed = F.from_json(F.col("value").cast("string"), schema)
-    return envelopes.select(*keep, parsed.alias("_event")).select(
-        *keep, *[F.col(f"_event.{f.name}").alias(f.name) for f in schema.fields]
-    )
+    return envelopes.select(*keep, *_json_fields(F.col("value").cast("string"), schema))
 
 
 def frame_headers(envelopes: DataFrame) -> DataFrame:
@@ -149,12 +170,12 @@ def _lag_ms(broker: Column, event: Column) -> Column:
 
 def message_lags(envelopes: DataFrame) -> DataFrame:
     """Coordinates, event id, event timestamp, broker time and lag in whole ms."""
-    schema = "event_id string, event_time string"
-    parsed = F.from_json(F.col("value").cast("string"), schema)
-    return envelopes.select(*COORDINATES, F.col("timestamp").alias("broker_time"), parsed.alias("_e")).select(
+    schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("event_time", T.StringType())])
+    fields = _json_fields(F.col("value").cast("string"), schema)
+    return envelopes.select(*COORDINATES, F.col("timestamp").alias("broker_time"), *fields).select(
         *COORDINATES,
-        F.col("_e.event_id").alias("event_id"),
-        event_timestamp(F.col("_e.event_time")).alias("event_timestamp"),
+        "event_id",
+        event_timestamp(F.col("event_time")).alias("event_timestamp"),
         "broker_time",
     ).withColumn("lag_ms", _lag_ms(F.col("broker_time"), F.col("event_timestamp")))
 

@@ -184,3 +184,14 @@ def test_fixed_schema_ingestion_agrees_with_java_reader(spark, sf_small):
         rec = None if m.value is None else _jvm_decode(spark, fields[2][0], bytes(m.value)[5:], allow_trailing=True)
         expected.append(repr(tuple(rec) if rec is not None else (None,) * 14))
     assert streamed == sorted(expected)
+
+
+def test_json_wrong_types_in_text_fields_are_null(spark):
+    from marketlake.operators.messages import decode_json
+    # Made-up message bodies for the JSON typing rules.
+    rows = [(b'{"event_id": true, "event_type": {"a": 1}, "event_time": [1], "stock_symbol": "X", "price": "1.5",'
+             b' "volume": 2.5}',),
+            (b'{"event_id": 12, "price": 3, "volume": 4, "extra": 1}',), (b"not json",), (None,)]
+    got = [tuple(r) for r in decode_json(spark.createDataFrame(rows, "value binary"), keep=[]).collect()]
+    assert got == [(None, None, None, "X", None, None), ("12", None, None, None, 3.0, 4),
+                   (None,) * 6, (None,) * 6]

@@ -137,9 +137,8 @@ def decode_namespace(routing: Routing, namespace: str, passthrough: list[str],
     by_id, fields = routing.plan[namespace]
     candidates = routing.classified.filter(F.col("_pre").isNull() & (F.col("namespace") == namespace))
     decoded = decode_payloads(candidates, by_id, fields, passthrough, widen_int=widen_int)
-    if any(f.name == "event_time" for f in fields):
-        decoded = decoded.withColumn("event_date", bronze_date("event_time"))
-    return decoded
+    has_time = any(f.name == "event_time" for f in fields)
+    return decoded.withColumn("event_date", bronze_date("event_time") if has_time else F.lit(None).cast("date"))
 
 
 def outcomes(routing: Routing, passthrough: list[str]) -> DataFrame:

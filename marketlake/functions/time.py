@@ -49,3 +49,12 @@ def bronze_date(c: Column | str = "event_time") -> Column:
 def micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a timestamp column."""
     return F.unix_micros(_col(ts))
+
+
+def by_event_time(*cols: str) -> Column:
+    """A struct ordered by (event_timestamp, event_id), then ``cols``.
+
+    ``min``/``max`` of it pick the event earliest/latest in time, ties broken by
+    event id (and by the carried columns, so the choice never depends on order).
+    """
+    return F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("id"), *[F.col(c) for c in cols])

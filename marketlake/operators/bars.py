@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _by_time(*cols: str) -> Column:
-    return F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("id"),
-                    *[F.col(c) for c in cols])
+from marketlake.functions.time import by_event_time
 
 
 def _bar_aggs() -> list[Column]:
     return [
-        F.min(_by_time("price")).getField("price").alias("open"),
+        F.min(by_event_time("price")).getField("price").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max(_by_time("price")).getField("price").alias("close"),
+        F.max(by_event_time("price")).getField("price").alias("close"),
         F.sum("volume").cast("bigint").alias("volume"),
         F.count(F.lit(1)).alias("ticks"),
     ]
@@ -69,7 +66,7 @@ def bar_volatility(ticks: DataFrame) -> DataFrame:
         timed = timed.withColumn(MINUTE_COLUMN, minute_start())
     closes = (
         timed.groupBy("stock_symbol", MINUTE_COLUMN)
-        .agg(F.max(_by_time("price")).getField("price").alias("close"))
+        .agg(F.max(by_event_time("price")).getField("price").alias("close"))
         .withColumn("trade_date", F.to_date(MINUTE_COLUMN))
     )
     ordered = Window.partitionBy("stock_symbol", "trade_date").orderBy("minute_start")

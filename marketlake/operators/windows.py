@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.time import micros
+from marketlake.functions.time import by_event_time, micros
 
 WINDOW_SIZE = "1 minute"
 WINDOW_SLIDE = "10 seconds"
@@ -75,18 +75,13 @@ def sliced_window_agg(df: DataFrame, slice_aggs: list[Column], window_aggs: list
     )
 
 
-def _by_time(*cols: str) -> Column:
-    return F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("id"),
-                    *[F.col(c) for c in cols])
-
-
 def ohlc(ticks: DataFrame, size_us: int = WINDOW_SIZE_US, slide_us: int = WINDOW_SLIDE_US) -> DataFrame:
     """Open and close by (event_timestamp, event_id); high, low; volume sum."""
     return sliced_window_agg(
         ticks,
         [
-            F.min(_by_time("price")).alias("_first"),
-            F.max(_by_time("price")).alias("_last"),
+            F.min(by_event_time("price")).alias("_first"),
+            F.max(by_event_time("price")).alias("_last"),
             F.max("price").alias("_high"),
             F.min("price").alias("_low"),
             F.sum("volume").alias("_volume"),

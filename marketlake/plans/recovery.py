@@ -15,7 +15,7 @@ from marketlake.plans.silver import (
     EVENT_PARTITIONS, METRIC_PARTITIONS, TICKS, TRADES, StreamSpec, with_window_date,
 )
 from marketlake.schemas import EVENT_KEY
-from marketlake.session import prepare, run_folder
+from marketlake.session import prepare, run_folder, work_root
 from marketlake.sources.fs import replace_partitions, replace_table, write_table
 from marketlake.sources.tables import read_table
 
@@ -105,7 +105,10 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
         F.col("event_date").between(F.lit(d - dt.timedelta(days=1)), F.lit(d + dt.timedelta(days=1)))
         | F.col("event_date").isNull())
     nearby = r.replay_by_symbol(nearby, symbol)
-    fresh = q.silver_events(nearby, rule)
+    # Read twice below (silver slice, then the windows around it): materialize
+    # the three-day slice once in the shared checkpoint folder.
+    work_root(spark)
+    fresh = q.silver_events(nearby, rule).checkpoint()
     replace_partitions(spark, fresh.filter(F.col("event_date") == F.lit(d)), f"{root}/{spec.events}",
                        EVENT_PARTITIONS)
 

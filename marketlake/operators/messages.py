@@ -28,26 +28,35 @@ def select_topics(envelopes: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) ->
     return envelopes.filter(topic_matches(pattern))
 
 
-def _json_fields(text: Column, schema) -> list[Column]:
-    """The schema's fields of a JSON object text.
+def parse_json_fields(envelopes: DataFrame, schema, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and the schema's fields of each UTF-8 JSON value.
 
     ``from_json`` yields null for bad JSON, non-objects and mistyped numeric
     fields, and keeps a number in a text field as Spark renders it (``1.50``
-    reads as ``1.5``).  For text fields the JSON type is also checked on a
-    variant parse (on the JVM): a boolean, object or array is a wrong type and
-    gives null.
+    reads as ``1.5``).  A text field holding a boolean, object or array is a
+    wrong type too: where the parsed text could be one (``true``, ``false``,
+    ``{...``, ``[...``), its JSON type is checked on a variant parse, so the
+    second parse runs only for those rare rows.  Both parses stay on the JVM.
     """
-    parsed = F.from_json(text, schema)
-    variant = F.try_parse_json(text)
-    out = []
+    text = F.col("value").cast("string")
+    parsed = envelopes.select(*keep, F.col("value").alias("_raw"), F.from_json(text, schema).alias("_e"))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    suspect = {n: F.coalesce(F.col(f"_e.{n}").isin("true", "false") | F.col(f"_e.{n}").startswith("{")
+                             | F.col(f"_e.{n}").startswith("["), F.lit(False)) for n in texts}
+    any_suspect = F.lit(False)
+    for flag in suspect.values():
+        any_suspect = any_suspect | flag
+    # One variant parse per suspect row, in its own projection.
+    checked = parsed.select("*", F.when(any_suspect, F.try_parse_json(F.col("_raw").cast("string"))).alias("_v"))
+    fields = []
     for f in schema.fields:
-        value = parsed.getField(f.name)
-        if isinstance(f.dataType, T.StringType):
-            kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{f.name}", "variant"))
-            wrong = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("BOOLEAN"))
-            value = F.when(~F.coalesce(wrong, F.lit(False)), value)
-        out.append(value.alias(f.name))
-    return out
+        value = F.col(f"_e.{f.name}")
+        if f.name in suspect:
+            kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{f.name}", "variant"))
+            wrong = F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
+            value = F.when(suspect[f.name] & wrong, F.lit(None).cast("string")).otherwise(value)
+        fields.append(value.alias(f.name))
+    return checked.select(*keep, *fields)
 
 
 def decode_json(envelopes: DataFrame, schema=JSON_EVENT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
@@ -58,7 +67,7 @@ def decode_json(envelopes: DataFrame, schema=JSON_EVENT_SCHEMA, keep: list[str]
     ignored.
     """
     keep = COORDINATES if keep is None else keep
-    return envelopes.select(*keep, *_json_fields(F.col("value").cast("string"), schema))
+    return parse_json_fields(envelopes, schema, keep)
 
 
 def frame_headers(envelopes: DataFrame) -> DataFrame:
@@ -170,8 +179,9 @@ def _lag_ms(broker: Column, event: Column) -> Column:
 def message_lags(envelopes: DataFrame) -> DataFrame:
     """Coordinates, event id, event timestamp, broker time and lag in whole ms."""
     schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("event_time", T.StringType())])
-    fields = _json_fields(F.col("value").cast("string"), schema)
-    return envelopes.select(*COORDINATES, F.col("timestamp").alias("broker_time"), *fields).select(
+    fields = parse_json_fields(envelopes.withColumnRenamed("timestamp", "broker_time"), schema,
+                               COORDINATES + ["broker_time"])
+    return fields.select(
         *COORDINATES,
         "event_id",
         event_timestamp(F.col("event_time")).alias("event_timestamp"),

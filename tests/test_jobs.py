@@ -157,3 +157,19 @@ def test_cli_replay(spark, sf_small, tmp_path, capsys):
                      "--symbol", "AAPL"], spark=spark) == 0
     out = capsys.readouterr().out
     assert "price_ticks" in out and "trade_events" in out
+
+
+def test_cli_ingest_once(spark, sf_small, tmp_path):
+    from marketlake import cli
+    from marketlake.streaming import ingest
+    out, cp = str(tmp_path / "lake"), str(tmp_path / "cp")
+    assert cli.main(["ingest", "--messages", f"{sf_small}/avro_messages.parquet",
+                     "--registry", f"{sf_small}/schema_registry.parquet", "--out", out, "--checkpoint", cp,
+                     "--once"], spark=spark) == 0
+    quarantined = ingest.read_quarantine(spark, out).count()
+    registry = spark.read.parquet(f"{sf_small}/schema_registry.parquet")
+    names = {r.namespace for r in registry.filter("namespace IS NOT NULL").select("namespace").collect()}
+    decoded = sum(t.count() for t in (ingest.read_unified(spark, out, n) for n in names) if t is not None)
+    matching = spark.read.parquet(f"{sf_small}/avro_messages.parquet").filter(
+        F.col("topic").rlike("^(?:.*events|.*ticks)$")).count()
+    assert decoded + quarantined == matching

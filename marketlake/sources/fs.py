@@ -31,10 +31,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return False
+    base = fs.makeQualified(p).toString().rstrip("/")
     files = fs.listFiles(p, True)
     while files.hasNext():
-        rel = files.next().getPath().toString()[len(p.toString()):]
-        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
+        rel = files.next().getPath().toString()[len(base):]
+        # Hidden files and folders (_SUCCESS, _spark_metadata, .crc) hold no table data.
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             return True
     return False
 

@@ -23,18 +23,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for tables, checkpoints and extracts.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (local runs and tests) a fresh folder is created and registered.
+    The cluster names it in ``spark.checkpoint.dir``, or the application with
+    ``SparkContext.setCheckpointDir``.  Only a local session may leave both unset and
+    gets a fresh folder; on a cluster, executors could not share one.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        master = context.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
+    if not context.getCheckpointDir():
         # Dataset.checkpoint() writes under the context's folder; use the same one.
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

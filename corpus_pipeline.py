@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found; ``lang`` becomes the one found."""
     model = language_id.fit(docs)
-    found = docs.withColumn("_found", language_id.predict(model).asNondeterministic()("text"))
+    found = docs.withColumn("_found", language_id.predict(model)("text"))
     kept = found.filter(F.col("_found.lang") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
 
+from marketlake.llm.tables import small_batches
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
 
@@ -114,6 +116,8 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
 
     The driver holds 32 KB for each of them.  Rows without text or lang teach nothing.
     """
+    small_batches(labelled.sparkSession)
+
     @F.arrow_udf(ArrayType(FloatType()))
     def histogram(texts: pa.Array) -> pa.Array:
         return pa.array([features(t) for t in texts.to_pylist()], pa.list_(pa.float32()))
@@ -138,7 +142,7 @@ def predict(model: Model) -> Column:
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
-    return language
+    return language.asNondeterministic()    # else Spark may predict once for each use of the column
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

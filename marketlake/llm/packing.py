@@ -40,7 +40,7 @@ def id_bytes(tokenizer_json: str, end_id: int) -> Column:
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         return pa.array([encoder.encode(t) + end for t in texts.to_pylist()], type=pa.binary())
 
-    return encode
+    return encode.asNondeterministic()      # else Spark encodes once for each use of the column
 
 
 _ENCODERS: dict = {}

@@ -99,7 +99,7 @@ def measure() -> Column:
         lists = [pa.array([list(map(int, x)) for x in side], pa.list_(pa.int64())) for side in (classes, common)]
         return pa.StructArray.from_arrays([*map(pa.array, numbers.T), *lists], [*STATISTICS, "classes", "common"])
 
-    return statistics
+    return statistics.asNondeterministic()  # else Spark may measure once for each use of the column
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:

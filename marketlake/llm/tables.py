@@ -16,13 +16,20 @@ from marketlake.session import run_folder
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HEAVY_KEYS = 1000
+BATCH_BYTES = 4 << 20
 
 # White space that separates words: tab to carriage return, and the blank.
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers by the megabyte, not by thousands of rows of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_documents(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
@@ -38,6 +45,7 @@ def save(df: DataFrame, name: str) -> DataFrame:
     Shuffle files of the write are freed as soon as it ends.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path, before = run_folder(spark, name), spark.conf.get(CLEAN_UP, "false")
     spark.conf.set(CLEAN_UP, "true")
     try:

@@ -8,14 +8,19 @@ chunks.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
+from array import array
 
 import numpy as np
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-CACHED_CHUNKS = 400_000   # about 80 MB in a worker; a full cache is started anew
+from marketlake.llm.bpe import byte_letters
+
+CACHED_CHUNKS = 500_000   # about 100 MB in a worker; a full cache is started anew
+CLOSING = ".,!?;:"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,7 +42,11 @@ def token_width(tokenizer_json: str) -> int:
 
 
 class TextEncoder(dict):
-    """Chunk -> its ids as little-endian bytes; a chunk not seen yet is encoded on look-up."""
+    """Chunk -> its ids as little-endian bytes; a chunk not seen yet is encoded on look-up.
+
+    Most chunks are one word of Latin letters and closing marks.  Those skip the
+    tokenizer's normalizing and splitting, which take longer than the merges.
+    """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -45,14 +54,36 @@ class TextEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.merge = self.tokenizer.model.tokenize
+        spec = json.loads(tokenizer_json)
+        self.lower = "Lowercase" in json.dumps(spec["normalizer"])
+        self.blank = "\u0120" if (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" else ""
+        self.letters = {chr(c): "".join(byte_letters()[b] for b in chr(c).encode()) for c in range(256)}
+        self.marks: dict[str, bytes] = {"": b""}
+        tried = ["Word", "\u00c9t\u00e9", "a"]
+        self.plain = all(self._word(w) == self._encode(" " + w) for w in tried)
 
     def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        word = word.lower() if self.lower else word
+        if not word.isascii():
+            word = "".join([self.letters[c] for c in word])
+        return array(self.code, [t.id for t in self.merge(self.blank + word)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes | None:
-        # A chunk that ends in white space runs on into the next one: no cut there.
-        value = None if not chunk or chunk[-1].isspace() else self._encode(" " + chunk)
+        word = chunk.rstrip(CLOSING)
+        if self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            marks = chunk[len(word):]
+            if marks not in self.marks and len(self.marks) < 1000:
+                self.marks[marks] = self._encode(marks)
+            value = self._word(word) + (self.marks[marks] if marks in self.marks else self._encode(marks))
+        elif not chunk or chunk[-1].isspace():
+            value = None        # white space that runs on into the next chunk: no cut there
+        else:
+            value = self._encode(" " + chunk)
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         if len(chunk) <= 64:

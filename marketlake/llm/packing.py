@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from marketlake.llm.tables import running_place
+from marketlake.llm.tables import running_place, save, small
 from marketlake.llm.tokens import TextEncoder
 
 STRETCH = 1 << 20
@@ -124,7 +124,7 @@ def pack(documents: DataFrame, length: int = 4096, width: int = 2) -> DataFrame:
     """
     sized = documents.select("doc_id", "source", "ids", (F.length("ids") / width).cast("long").alias("doc_tokens"))
     queues = running_place(sized.filter("doc_tokens > 0"), "doc_tokens", "place", key="source").drop("_part")
-    totals = queues.groupBy(F.col("source").alias("_source")).agg(F.sum("doc_tokens").alias("queue"))
+    totals = save(queues.groupBy(F.col("source").alias("_source")).agg(F.sum("doc_tokens").alias("queue")), "queues")
     corpus = totals.agg(F.sum("queue")).first()[0] or 0
     stretches = max(1, corpus // STRETCH)
 
@@ -133,7 +133,7 @@ def pack(documents: DataFrame, length: int = 4096, width: int = 2) -> DataFrame:
     stretch_of = lambda token: f"cast((({token} + 1) * {number} - 1) div queue as long)"
     served = lambda stretch: f"cast(({stretch}) * cast(queue as decimal(20,0)) div {stretches} as long)"
     split = (
-        queues.join(totals, F.col("source").eqNullSafe(F.col("_source")))
+        queues.join(small(totals), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("stretch", F.explode(F.expr(
             f"sequence({stretch_of('place')}, {stretch_of('place + doc_tokens - 1')})")))
         .withColumn("from", F.greatest("place", F.expr(served("stretch"))))
@@ -147,9 +147,10 @@ def pack(documents: DataFrame, length: int = 4096, width: int = 2) -> DataFrame:
     )
     # Tokens that all queues served before a stretch: one short row for each stretch.
     sums = split.groupBy(F.col("stretch").alias("_stretch")).agg(F.sum("size").alias("_size"))
-    begins = sums.select("_stretch", (F.sum("_size").over(Window.orderBy("_stretch")) - F.col("_size")).alias("begin"))
+    begins = save(sums.select(
+        "_stretch", (F.sum("_size").over(Window.orderBy("_stretch")) - F.col("_size")).alias("begin")), "stretches")
     return (
-        split.join(begins, F.col("stretch") == F.col("_stretch")).drop("_stretch")
+        split.join(small(begins), F.col("stretch") == F.col("_stretch")).drop("_stretch")
         .groupBy("stretch").applyInArrow(_stretch(length, width), PIECES)
     )
 

@@ -17,6 +17,7 @@ from marketlake.session import run_folder
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HEAVY_KEYS = 1000
 BATCH_BYTES = 4 << 20
+BROADCAST_ROWS = 100_000
 
 # White space that separates words: tab to carriage return, and the blank.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,10 +119,18 @@ def running_place(df: DataFrame, size: str, into: str, key: str | None = None) -
     totals = placed.groupBy("_part", by.alias("_key")).agg(F.sum(size).alias("_sum"))
     before = F.sum("_sum").over(Window.partitionBy("_key").orderBy("_part")) - F.col("_sum")
     bases = totals.select(F.col("_part").alias("_from"), "_key", before.alias("_base"))
-    joined = placed.join(bases, (F.col("_part") == F.col("_from")) & by.eqNullSafe(F.col("_key")))
+    joined = placed.join(small(bases), (F.col("_part") == F.col("_from")) & by.eqNullSafe(F.col("_key")))
     return joined.withColumn(into, F.col(into) + F.col("_base")).drop("_from", "_key", "_base", "_sum")
 
 
+def small(facts: DataFrame) -> DataFrame:
+    """``facts`` to join by broadcast if they have few rows, else by whatever Spark plans.
+
+    Without the hint Spark would shuffle the other side before it sees how small this is.
+    """
+    return F.broadcast(facts) if facts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else facts
+
+
 def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str) -> DataFrame:
     """Left join of ``rows`` with ``facts`` (one row per ``key``), safe for hot keys.
 

@@ -13,6 +13,7 @@ import heapq
 import json
 import sys
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -114,14 +115,29 @@ class WordPieceMerger:
         return np.frombuffer(b"".join([known[c] for c in chunks]), dtype="<i4")
 
 
-_MERGERS: dict = {}
+def worker_wide(name: str, tokenizer_json: str, make: Callable):
+    """``make(tokenizer_json)``, made once for all the tasks that a worker process runs.
+
+    Modules sent to a worker by value start anew in each task; its ``sys`` module does not.
+    """
+    made = vars(sys).setdefault("_marketlake_made", {})
+    if made.get(name, ("",))[0] != tokenizer_json:
+        made[name] = (tokenizer_json, make(tokenizer_json))
+    return made[name][1]
+
+
+def _tokens(tokenizer_json: str) -> pa.Array:
+    spec = json.loads(tokenizer_json)
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()}
+    tokens.update({t["id"]: t["content"] for t in spec["added_tokens"]})
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
 
 
 def encode(tokenizer_json: str) -> Column:
     """Function of a text column: its ids, as an array."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        merger = _MERGERS.get("last") or _MERGERS.setdefault("last", WordPieceMerger(tokenizer_json))
+        merger = worker_wide("merger", tokenizer_json, WordPieceMerger)
         encoded = [merger.encode(t) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*encoded, []]).astype(np.int32)))
@@ -133,12 +149,8 @@ def decode(tokenizer_json: str) -> Column:
     """Function of an array of ids: their tokens joined by blanks; unknown ids are left out, null gives ``""``."""
     @F.arrow_udf(StringType())
     def text(ids: pa.Array) -> pa.Array:
-        if "tokens" not in _MERGERS:
-            spec = json.loads(tokenizer_json)
-            tokens = {i: t for t, i in spec["model"]["vocab"].items()}
-            tokens.update({t["id"]: t["content"] for t in spec["added_tokens"]})
-            _MERGERS["tokens"] = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
-        tokens, values, offsets = _MERGERS["tokens"], ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        tokens = worker_wide("tokens", tokenizer_json, _tokens)
+        values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
         known = (values >= 0) & (values < len(tokens))
         words = tokens.take(pa.array(values[known].astype(np.int32)))
         kept = np.concatenate([[0], np.cumsum(known)])[offsets].astype(np.int32)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from marketlake.llm.tables import running_place, save, small
-from marketlake.llm.tokens import TextEncoder
+from marketlake.llm.tokens import text_encoder
 
 STRETCH = 1 << 20
 PIECES = "doc_id long, source string, start long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -36,16 +36,13 @@ def id_bytes(tokenizer_json: str, end_id: int) -> Column:
     """
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _ENCODERS.get("last") or _ENCODERS.setdefault("last", TextEncoder(tokenizer_json))
+        encoder = text_encoder(tokenizer_json)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         return pa.array([encoder.encode(t) + end for t in texts.to_pylist()], type=pa.binary())
 
     return encode.asNondeterministic()      # else Spark encodes once for each use of the column
 
 
-_ENCODERS: dict = {}
-
-
 def fill(room: int, length: int, shares: np.ndarray, earned: np.ndarray, queued: np.ndarray) -> np.ndarray:
     """Deficit round-robin: tokens served to each sequence (row) from each source (column).
 

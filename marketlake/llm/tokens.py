@@ -17,9 +17,9 @@ import numpy as np
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from marketlake.llm.bpe import byte_letters
+from marketlake.llm.bpe import byte_letters, worker_wide
 
-CACHED_CHUNKS = 500_000   # about 100 MB in a worker; a full cache is started anew
+CACHED_CHUNKS = 300_000   # of the latest chunks; as many older ones are kept until these are full
 CLOSING = ".,!?;:"
 
 
@@ -56,6 +56,8 @@ class TextEncoder(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.merge = self.tokenizer.model.tokenize
+        self.tokenizer.model._resize_cache(0)       # it would hold what is held here
+        self.older: dict[str, bytes | None] = {}
         spec = json.loads(tokenizer_json)
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
         self.blank = "\u0120" if (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" else ""
@@ -74,22 +76,25 @@ class TextEncoder(dict):
         return array(self.code, [t.id for t in self.merge(self.blank + word)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes | None:
-        word = chunk.rstrip(CLOSING)
-        if self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
-            marks = chunk[len(word):]
-            if marks not in self.marks and len(self.marks) < 1000:
-                self.marks[marks] = self._encode(marks)
-            value = self._word(word) + (self.marks[marks] if marks in self.marks else self._encode(marks))
-        elif not chunk or chunk[-1].isspace():
-            value = None        # white space that runs on into the next chunk: no cut there
-        else:
-            value = self._encode(" " + chunk)
+        value = self.older[chunk] if chunk in self.older else self._chunk(chunk)
         if len(self) >= CACHED_CHUNKS:
+            self.older = dict(self)
             self.clear()
         if len(chunk) <= 64:
             self[chunk] = value
         return value
 
+    def _chunk(self, chunk: str) -> bytes | None:
+        word = chunk.rstrip(CLOSING)
+        if self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            marks = chunk[len(word):]
+            if marks not in self.marks and len(self.marks) < 1000:
+                self.marks[marks] = self._encode(marks)
+            return self._word(word) + (self.marks[marks] if marks in self.marks else self._encode(marks))
+        if not chunk or chunk[-1].isspace():
+            return None         # white space that runs on into the next chunk: no cut there
+        return self._encode(" " + chunk)
+
     def encode(self, text: str | None) -> bytes:
         """Ids of one text (null: none), as bytes of ``self.dtype``."""
         if not text:
@@ -103,4 +108,9 @@ class TextEncoder(dict):
         return self._encode(first) + b"".join(parts)
 
 
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """This worker's encoder, with all it has cached."""
+    return worker_wide("text encoder", tokenizer_json, TextEncoder)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

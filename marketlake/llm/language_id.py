@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
 from marketlake.llm.tables import small_batches
 
@@ -111,16 +111,16 @@ class Model:
         return winner, confidence * (votes[winner] / rivals if rivals else 1.0)
 
 
-def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
+def fit(labelled: DataFrame, per_language: int = 500) -> Model:
     """Train on at most ``per_language`` documents of each ``lang``, the first by a hash of the text.
 
-    The driver holds 32 KB for each of them.  Rows without text or lang teach nothing.
+    The driver receives 16 KB for each of them.  Rows without text or lang teach nothing.
     """
     small_batches(labelled.sparkSession)
 
-    @F.arrow_udf(ArrayType(FloatType()))
+    @F.arrow_udf(BinaryType())
     def histogram(texts: pa.Array) -> pa.Array:
-        return pa.array([features(t) for t in texts.to_pylist()], pa.list_(pa.float32()))
+        return pa.array([features(t).astype(np.float16).tobytes() for t in texts.to_pylist()], pa.binary())
 
     first = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     usable = labelled.filter("lang is not null and text is not null")
@@ -128,7 +128,8 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
     chosen = chosen.filter(F.col("n") <= per_language).select("lang", "order")
     sample = usable.withColumn("order", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "order"], "left_semi")
     rows = sample.dropDuplicates(["lang", "order"]).select("lang", histogram("text").alias("x")).collect()
-    return Model(np.array([r["x"] for r in rows], dtype=np.float32), [r["lang"] for r in rows])
+    x = np.frombuffer(b"".join(r["x"] for r in rows), dtype=np.float16).reshape(-1, BUCKETS)
+    return Model(x.astype(np.float32), [r["lang"] for r in rows])
 
 
 def predict(model: Model) -> Column:

@@ -25,9 +25,8 @@ def _col(c: Column | str) -> Column:
 
 
 def is_iso_datetime(c: Column | str = "event_time") -> Column:
-    """True when the text is an ISO-8601 date-time, false otherwise (never null)."""
-    c = _col(c)
-    return F.coalesce(c.rlike(ISO_DATETIME_PATTERN), F.lit(False))
+    """True when the text is an ISO-8601 date-time that exists, false otherwise (never null)."""
+    return event_timestamp(c).isNotNull()
 
 
 def event_timestamp(c: Column | str = "event_time") -> Column:

@@ -14,7 +14,7 @@ from marketlake.functions.time import bronze_date, event_timestamp, micros
 from marketlake.functions.topics import DEFAULT_TOPIC_PATTERN, topic_matches
 from marketlake.operators.avro import Field, decode_payloads, merged_fields
 from marketlake.schemas import COORDINATES, JSON_EVENT_SCHEMA
-from marketlake.sources.registry import SchemaEntry, bounded_registry, namespaces
+from marketlake.sources.registry import SchemaEntry, namespaces
 
 SHORT_FRAME = "short_frame"
 BAD_MAGIC = "bad_magic"
@@ -23,6 +23,10 @@ DECODE_ERROR = "decode_error"
 DECODED = "decoded"
 
 
+# Without these, single-quoted text and bare NaN would pass as JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def select_topics(envelopes: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
     """Messages of every topic whose whole name matches the pattern."""
     return envelopes.filter(topic_matches(pattern))
@@ -39,7 +43,7 @@ def parse_json_fields(envelopes: DataFrame, schema, keep: list[str]) -> DataFram
     second parse runs only for those rare rows.  Both parses stay on the JVM.
     """
     text = F.col("value").cast("string")
-    parsed = envelopes.select(*keep, F.col("value").alias("_raw"), F.from_json(text, schema).alias("_e"))
+    parsed = envelopes.select(*keep, F.col("value").alias("_raw"), F.from_json(text, schema, STRICT_JSON).alias("_e"))
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     suspect = {n: F.coalesce(F.col(f"_e.{n}").isin("true", "false") | F.col(f"_e.{n}").startswith("{")
                              | F.col(f"_e.{n}").startswith("["), F.lit(False)) for n in texts}
@@ -83,8 +87,7 @@ def frame_headers(envelopes: DataFrame) -> DataFrame:
 
 def resolve_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
     """Well-framed messages whose id has a registry row with a namespace."""
-    known = bounded_registry(registry.filter(F.col("namespace").isNotNull())
-                             .select("schema_id", "namespace", "subject", "version"))
+    known = registry.filter(F.col("namespace").isNotNull()).select("schema_id", "namespace", "subject", "version")
     framed = envelopes.filter(is_well_framed("value")).select(
         *COORDINATES, frame_schema_id("value").alias("schema_id"))
     return framed.join(known, "schema_id", "inner").select(
@@ -93,7 +96,7 @@ def resolve_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
 
 def unknown_schemas(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
     """Well-framed messages whose id is unregistered or has no namespace."""
-    known = bounded_registry(registry.filter(F.col("namespace").isNotNull()).select("schema_id"))
+    known = registry.filter(F.col("namespace").isNotNull()).select("schema_id")
     framed = envelopes.filter(is_well_framed("value")).select(
         *COORDINATES, frame_schema_id("value").alias("schema_id"))
     return framed.join(known, "schema_id", "left_anti").select(*COORDINATES, "schema_id")
@@ -114,7 +117,7 @@ def route(envelopes: DataFrame, registry: DataFrame, entries: dict[int, SchemaEn
           keep: list[str] | None = None) -> Routing:
     """Classify framed messages: short frame, bad magic, unknown schema, or decodable."""
     keep = keep or COORDINATES
-    ns_of = bounded_registry(registry.select("schema_id", "namespace"), max(len(entries), 1))
+    ns_of = registry.select("schema_id", "namespace")
     framed = envelopes.select(
         *keep, "value",
         is_well_framed("value").alias("_framed"),

@@ -140,7 +140,7 @@ def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FI
         rows = spark.read.parquet(spec.path).count()
         return (spec.path, "rewritten", before, after, rows, None)
     except Exception as exc:  # one table's failure must not stop the others
-        return (spec.path, "failed", None, None, None, f"{type(exc).__name__}: {exc}"[:500])
+        return (spec.path, "failed", None, None, None, f"{type(exc).__name__}: {exc}")
 
 
 def maintain_tables(spark: SparkSession, specs: list[TableSpec], min_files: int = MIN_FILES) -> DataFrame:

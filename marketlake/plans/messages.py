@@ -109,7 +109,8 @@ def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     quarantine = quarantine_rows(m.outcomes(routing, COORDINATES + ["value"]))
     path = f"{run_folder(spark, 'decode_quarantine')}/quarantine"
     quarantine.write.mode("overwrite").partitionBy("namespace").parquet(path)
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    # With a declared schema, a feed without bad messages reads as an empty table.
+    return spark.read.schema(quarantine.schema).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:

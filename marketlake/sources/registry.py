@@ -5,15 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.operators.avro import Field, UnsupportedSchema, parse_record_schema
 
-# The registry is a catalog of schemas, not event data; refuse to treat a table
-# larger than this as one.
-MAX_REGISTRY_ENTRIES = 100_000
-
-
 @dataclass(frozen=True)
 class SchemaEntry:
     schema_id: int
@@ -23,11 +17,8 @@ class SchemaEntry:
     fields: tuple[Field, ...] | None  # None when the schema is not a supported flat record
 
 
-def load_registry(registry: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> dict[int, SchemaEntry]:
-    """Read the registry into a map of id to parsed schema, after a size check."""
-    n = registry.count()
-    if n > max_entries:
-        raise ValueError(f"schema registry holds {n} entries, more than the {max_entries} allowed")
+def load_registry(registry: DataFrame) -> dict[int, SchemaEntry]:
+    """Read the registry, a catalog of schemas, into a map of id to parsed schema."""
     entries = {}
     for row in registry.select("schema_id", "subject", "version", "namespace", "schema_json").collect():
         try:
@@ -46,11 +37,3 @@ def namespaces(entries: dict[int, SchemaEntry]) -> dict[str, list[SchemaEntry]]:
         if e.namespace is not None:
             out.setdefault(e.namespace, []).append(e)
     return out
-
-
-def bounded_registry(registry: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
-    """The registry as a join side: broadcast after its size is checked, else a
-    plain join side that Spark shuffles."""
-    if registry.count() <= max_entries:
-        return F.broadcast(registry)
-    return registry

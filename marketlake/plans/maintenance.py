@@ -9,8 +9,8 @@
 * ``maintain_tables``: run the three over many tables; one failure does not stop
   the rest, and each table yields one status row.
 
-Every rewrite stages the new files first and swaps partitions in with Spark's
-dynamic partition overwrite (see ``marketlake.sources.fs``).
+Every rewrite completes the new table beside the old one, then swaps the two by renaming
+(see ``marketlake.sources.fs``).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from marketlake.plans.silver import EVENT_PARTITIONS, METRIC_PARTITIONS, SILVER_TABLES, build_all_silver
 from marketlake.session import prepare, run_folder
 from marketlake.sources.fs import (
-    path_exists, rebalance_layout, replace_partitions, replace_table, spread_layout, table_bytes,
+    path_exists, rebalance_layout, replace_table, spread_layout, table_bytes,
 )
 from marketlake.sources.tables import read_table
 
@@ -70,10 +70,7 @@ def compact(spark: SparkSession, path: str, partition_by: list[str] | None = Non
     before = data_files(spark, path)
     df = spark.read.parquet(path)
     layout = spread_layout(partition_by, target_files) if target_files else rebalance_layout(partition_by)
-    if partition_by:
-        replace_partitions(spark, df, path, partition_by, layout)
-    else:
-        replace_table(spark, df, path, layout)
+    replace_table(spark, df, path, partition_by, layout)
     return {"files_before": before, "files_after": data_files(spark, path)}
 
 
@@ -98,10 +95,7 @@ def cluster(spark: SparkSession, path: str, by: str = "stock_symbol", partition_
     df = spark.read.parquet(path)
     n = files or clustered_file_count(spark, path, partition_by)
     layout = cluster_layout(partition_by, by, n)
-    if partition_by:
-        replace_partitions(spark, df, path, partition_by, layout)
-    else:
-        replace_table(spark, df, path, layout)
+    replace_table(spark, df, path, partition_by, layout)
     return {"files_before": before, "files_after": data_files(spark, path)}
 
 

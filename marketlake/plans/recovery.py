@@ -16,7 +16,7 @@ from marketlake.plans.silver import (
 )
 from marketlake.schemas import EVENT_KEY
 from marketlake.session import prepare, run_folder, work_root
-from marketlake.sources.fs import replace_partitions, replace_table, write_table
+from marketlake.sources.fs import has_data_files, partition_folder, replace_partitions, replace_table, write_table
 from marketlake.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-13"
@@ -85,11 +85,12 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
 
     * Silver: bronze dates D-1..D+1 are read (a written date may differ from the
       UTC date by the time-zone offset), silver rows of UTC day D recomputed and
-      their (date, symbol) partitions replaced.
+      the whole day replaced, so symbols that bronze no longer has disappear.
     * Metrics: every window overlapping day D is recomputed from silver events
       within 50 s of the day (size minus slide) and replaced in the metric
       tables' window_date partitions D-1 and D; other windows stay as they were.
     * ``symbol`` limits both steps to one symbol.
+    * Tables that do not exist yet are created.
     """
     prepare(spark)
     d = r.parse_day(day)
@@ -109,8 +110,9 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
     # the three-day slice once in the shared checkpoint folder.
     work_root(spark)
     fresh = q.silver_events(nearby, rule).checkpoint()
+    replaced = {"event_date": d} | ({"stock_symbol": symbol} if symbol else {})
     replace_partitions(spark, fresh.filter(F.col("event_date") == F.lit(d)), f"{root}/{spec.events}",
-                       EVENT_PARTITIONS)
+                       EVENT_PARTITIONS, [partition_folder(spark, **replaced)])
 
     around = fresh.filter((F.col("event_timestamp") >= F.lit(start - WINDOW_REACH))
                           & (F.col("event_timestamp") < F.lit(end + WINDOW_REACH)))
@@ -123,12 +125,13 @@ def backfill(spark: SparkSession, bronze: DataFrame, root: str, spec: StreamSpec
 
     for table, metric in spec.metrics.items():
         path = f"{root}/{table}"
-        recomputed = metric(around).filter(overlaps())
-        old = spark.read.parquet(path).filter(
-            F.col("window_date").between(F.lit(d - dt.timedelta(days=1)), F.lit(d)))
-        kept = old.filter(~overlaps()).drop(*METRIC_PARTITIONS)
-        merged = with_window_date(kept.unionByName(recomputed))
-        replace_partitions(spark, merged, path, METRIC_PARTITIONS)
+        merged = metric(around).filter(overlaps())
+        days = [d - dt.timedelta(days=1), d]
+        if has_data_files(spark, path):
+            old = spark.read.parquet(path).filter(F.col("window_date").isin(days))
+            merged = old.filter(~overlaps()).drop(*METRIC_PARTITIONS).unionByName(merged)
+        replace_partitions(spark, with_window_date(merged), path, METRIC_PARTITIONS,
+                           [partition_folder(spark, window_date=day) for day in days])
 
 
 def windows_of_day(spark: SparkSession, root: str, table: str, day: str) -> DataFrame:
@@ -158,8 +161,8 @@ def backfill_trades(spark: SparkSession, bronze: DataFrame, root: str, day: str,
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: replace rows with matching
     keys (null-safe), insert the rest.  An update batch holding a key twice is
-    rejected before anything is written; the merged table is staged before it
-    replaces the target, so a failed write does not lose the target."""
+    rejected before anything is written; the merged table is complete before it
+    replaces the target, so a failed write leaves the target as it was."""
     keys = keys or EVENT_KEY
     if not r.repeated_keys(updates, keys).isEmpty():
         raise ValueError("update batch holds a key more than once")

@@ -1,9 +1,10 @@
 """Table writes that replace data safely, via Spark writers and Hadoop paths.
 
-Rewrites never overwrite a path that the same plan reads: the new content is
-first written to a staging folder made by this run, then moved into place with
-Spark's dynamic partition overwrite (each partition is swapped at job commit),
-and the staging folder, which this run created, is removed afterwards.
+A rewrite first writes its rows, in their final layout, to a new folder beside the table.
+Only when that is complete are folders renamed: the old one to ``_previous-<table>-<id>``
+beside the table, then the new one into its place.  A failed write leaves the table as it
+was, and readers never list a half-written folder.  The previous version is never
+deleted here; remove it once no reader needs it.
 """
 
 from __future__ import annotations
@@ -59,10 +60,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def staging_folder(table_path: str) -> str:
-    """A fresh sibling folder for staged output (hidden from readers of the parent)."""
+def sibling_folder(table_path: str, purpose: str) -> str:
+    """A fresh folder name beside the table (hidden from readers of the parent)."""
     parent, _, name = table_path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/_{purpose}-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
@@ -100,44 +101,61 @@ def spread_layout(partition_by: list[str], files_per_partition: int):
     return layout
 
 
+def partition_folder(spark: SparkSession, **values) -> str:
+    """The folder, relative to its table, that Spark keeps these partition values in."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "/".join(f"{name}={escape(str(value))}" for name, value in values.items())
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    old, fs = _hadoop_path(spark, source)
+    new, _ = _hadoop_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def _swap(spark: SparkSession, staged: str, path: str, previous: str) -> None:
+    """Put ``staged`` in the place of ``path``; without ``staged`` that place stays empty."""
+    had, has = path_exists(spark, path), path_exists(spark, staged)
+    if had:
+        _rename(spark, path, previous)
+    try:
+        if has:
+            _rename(spark, staged, path)
+    except Exception:
+        if had:
+            _rename(spark, previous, path)
+        raise
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str],
-                       layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Replace exactly the partitions of ``path`` that ``df`` holds rows for.
+                       folders: list[str]) -> None:
+    """Replace what the partition ``folders`` of a table hold with the rows of ``df``.
 
-    ``df`` may read from ``path`` itself: it is materialized in a staging folder
-    first.  Partitions absent from ``df`` stay as they were.  ``layout`` shapes
-    the final write (file count, ordering); by default partitions are rebalanced.
+    ``df`` may read the table itself; its rows must belong in ``folders`` (see
+    ``partition_folder``).  A folder for which it has no row is left out of the table
+    from then on; all other folders stay as they were.  The table need not exist yet.
     """
-    staged = staging_folder(path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
+    staged, previous = sibling_folder(path, "staging"), sibling_folder(path, "previous")
     try:
-        moved = spark.read.schema(df.schema).parquet(staged).select(*df.columns)
-        if layout is not None:
-            moved = layout(moved)
-        elif partition_by:
-            moved = moved.hint("rebalance", *partition_by)
-        w = moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        write_table(df, staged, partition_by)
+        for folder in folders:
+            _swap(spark, f"{staged}/{folder}", f"{path}/{folder}", f"{previous}/{folder}")
     finally:
         remove_own_folder(spark, staged)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str,
+def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
                   layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Replace an unpartitioned table with ``df`` (which may read the table itself).
+    """Replace a whole table with ``df``, which may read the table itself.
 
-    The new rows are staged first, so a failed rewrite leaves the old table or a
-    complete staged copy, never neither.
+    ``layout`` shapes the files (their number and order).
     """
-    staged = staging_folder(path)
-    df.write.mode("overwrite").parquet(staged)
-    moved = spark.read.schema(df.schema).parquet(staged)
-    if layout is not None:
-        moved = layout(moved)
-    moved.write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staged)
+    staged = sibling_folder(path, "staging")
+    try:
+        writer = (layout(df) if layout else df).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staged)
+        _swap(spark, staged, path, sibling_folder(path, "previous"))
+    finally:
+        remove_own_folder(spark, staged)

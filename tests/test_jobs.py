@@ -10,6 +10,7 @@ from marketlake.operators import recovery as rec
 from marketlake.operators import windows as w
 from marketlake.plans import maintenance, recovery, silver
 from marketlake.schemas import EVENT_KEY, TICK_COLUMNS, TICK_SCHEMA
+from marketlake.sources.fs import replace_table
 from marketlake.sources.tables import read_table
 from tests.conftest import assert_frames_match
 
@@ -84,6 +85,26 @@ def test_symbol_backfill_leaves_other_symbols(spark, sf_small, tmp_path):
     assert_frames_match(after, before, rtol=1e-9)
 
 
+def test_backfill_creates_tables_and_drops_vanished_symbols(spark, sf_small, tmp_path):
+    bronze, root, day = read_table(spark, sf_small, "tick_bronze"), str(tmp_path), "2024-03-13"
+    recovery.backfill_ticks(spark, bronze, root, day)               # nothing there yet
+    fewer = bronze.filter("stock_symbol <> 'AAPL'")
+    recovery.backfill_ticks(spark, fewer, root, day)
+    got = silver.read_silver(spark, root, silver.TICKS)
+    assert_frames_match(got.toPandas(), q.silver_ticks(fewer).filter(F.col("event_date") == day).toPandas())
+    for table in silver.TICKS.metrics:
+        assert recovery.windows_of_day(spark, root, table, day).filter("stock_symbol = 'AAPL'").isEmpty()
+
+
+def test_failed_rewrite_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(5).write.parquet(path)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark, spark.read.parquet(path).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    assert [p.name for p in tmp_path.iterdir()] == ["table"]
+
+
 def _tick(eid, price):
     # Made-up ticks for the upsert case.
     return ("v1", eid, "price_tick", "2024-03-11T15:00:00Z", "AAPL", price, 10, price - 0.01, price + 0.01,

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from marketlake.llm.bpe import byte_letters, worker_wide
 
 CACHED_CHUNKS = 300_000   # of the latest chunks; as many older ones are kept until these are full
-CLOSING = ".,!?;:"
+CLOSING = ".,!?;:$%&*#"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,8 +44,9 @@ def token_width(tokenizer_json: str) -> int:
 class TextEncoder(dict):
     """Chunk -> its ids as little-endian bytes; a chunk not seen yet is encoded on look-up.
 
-    Most chunks are one word of Latin letters and closing marks.  Those skip the
-    tokenizer's normalizing and splitting, which take longer than the merges.
+    Most chunks are one word of Latin letters and closing marks, or a few with line feeds
+    between them.  Those skip the tokenizer's normalizing and splitting, which take longer
+    than the merges, and a word with marks shares the ids of the bare word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,17 +64,19 @@ class TextEncoder(dict):
         self.blank = "\u0120" if (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" else ""
         self.letters = {chr(c): "".join(byte_letters()[b] for b in chr(c).encode()) for c in range(256)}
         self.marks: dict[str, bytes] = {"": b""}
-        tried = ["Word", "\u00c9t\u00e9", "a"]
-        self.plain = all(self._word(w) == self._encode(" " + w) for w in tried)
+        self.line_feed = self._encode("a\n")[len(self._encode("a")):]
+        self.plain = all(
+            self._word(w, self.blank) + self.line_feed + self._word(w, "") == self._encode(f" {w}\n{w}")
+            and self._word(w, "") == self._encode(w) for w in ("Word", "\u00c9t\u00e9", "a"))
 
     def _encode(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, word: str, blank: str) -> bytes:
         word = word.lower() if self.lower else word
         if not word.isascii():
             word = "".join([self.letters[c] for c in word])
-        return array(self.code, [t.id for t in self.merge(self.blank + word)]).tobytes()
+        return array(self.code, [t.id for t in self.merge(blank + word)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes | None:
         value = self.older[chunk] if chunk in self.older else self._chunk(chunk)
@@ -84,13 +87,27 @@ class TextEncoder(dict):
             self[chunk] = value
         return value
 
-    def _chunk(self, chunk: str) -> bytes | None:
+    def _plain(self, chunk: str, blank: str) -> bytes | None:
+        """Ids of one word of Latin letters and its closing marks; None for anything else."""
         word = chunk.rstrip(CLOSING)
-        if self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
-            marks = chunk[len(word):]
-            if marks not in self.marks and len(self.marks) < 1000:
-                self.marks[marks] = self._encode(marks)
-            return self._word(word) + (self.marks[marks] if marks in self.marks else self._encode(marks))
+        if not (self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0100")):
+            return None
+        marks = chunk[len(word):]
+        if not marks:
+            return self._word(word, blank)
+        if marks not in self.marks and len(self.marks) < 1000:
+            self.marks[marks] = self._encode(marks)
+        ids = self[word] if blank == self.blank else self._word(word, blank)
+        return ids + (self.marks[marks] if marks in self.marks else self._encode(marks))
+
+    def _chunk(self, chunk: str) -> bytes | None:
+        ids = self._plain(chunk, self.blank)
+        if ids is None and "\n" in chunk:
+            first, *lines = chunk.split("\n")
+            parts = [self._plain(first, self.blank), *[self._plain(line, "") for line in lines]]
+            ids = None if None in parts else self.line_feed.join(parts)
+        if ids is not None:
+            return ids
         if not chunk or chunk[-1].isspace():
             return None         # white space that runs on into the next chunk: no cut there
         return self._encode(" " + chunk)
@@ -105,7 +122,8 @@ class TextEncoder(dict):
         parts = list(map(self.__getitem__, chunks))
         if None in parts:
             return self._encode(text)
-        return self._encode(first) + b"".join(parts)
+        start = self._plain(first, "")
+        return (self._encode(first) if start is None else start) + b"".join(parts)
 
 
 def text_encoder(tokenizer_json: str) -> TextEncoder:

@@ -42,7 +42,7 @@ def none(documents):
 def test_text_encoder_gives_the_tokenizers_ids(name):
     spec = read_file(tokenizer_path(name))
     encoder, library = TextEncoder(spec), Tokenizer.from_str(spec)
-    pieces = [*"abDEé ßÀÿ.,!?;:'s\n\t 1²µªº×İΣσ\x1c\xa0", "<|endoftext|>", "'ll", " the", " Word"]
+    pieces = [*"abDEé ßÀÿ.,!?;:$&#'s\n\t 1²µªº×İΣσ\x1c\xa0", "<|endoftext|>", "'ll", " the", " Word", "e.\nThe"]
     rng = random.Random(3)
     for text in ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(3000)]:
         got = np.frombuffer(encoder.encode(text), encoder.dtype).tolist()

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.bpe import byte_letters, worker_wide
 
-CACHED_CHUNKS = 300_000   # of the latest chunks; as many older ones are kept until these are full
+CACHED_CHUNKS = 600_000   # of the latest chunks; as many older ones are kept until these are full
 CLOSING = ".,!?;:$%&*#"
 
 

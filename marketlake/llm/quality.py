@@ -1,42 +1,43 @@
 """Quality rules by how far a document's statistics lie from those of its language.
 
-Every document gives two histograms: of character classes, and of its language's most common
+Every document gives two histograms: of character classes, and of a language's most common
 words with all other words as one class.  The mean histograms of the documents in each
-language are the references.  A document is rejected if its Jensen-Shannon distances even
-from the nearest references are too great together.  Histograms of few words scatter, so
-short documents may lie farther off, and very short ones are left alone by that rule.
+language are the references, and the common words are those with the greatest mean share.
+A document is compared with one language at a time.  It is rejected if its two Jensen-Shannon
+distances even from the nearest language are too great together.  Histograms of few words
+scatter, so short documents may lie farther off, and very short ones are left alone by that
+rule.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from marketlake.llm.tables import save
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
-    "en": "the of and to in a is that for it as was with be by on not he his but at are this have from",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il",
-}
 # Lower-case, upper-case and other letters, digits, white space, the marks of prose, other marks.
 CLASSES = 7
 
+COMMON_WORDS = 25           # told apart in each language
+LEAST_SHARE = 0.002         # of a language's words that a common one has
+MIN_DOCUMENTS = 50          # that make a reference; fewer may all be odd themselves
+
 MIN_WORDS = 50              # below this, histograms are too coarse to judge by
 MAX_DISTANCE = 0.34         # of both histograms together, in a text of any length,
 SAMPLING_ERROR = 1.0        # and this much more, divided by the square root of its words
+HELD_WORDS = 200_000        # distinct words that a task sums up before it hands them on
 
 
 def _character_classes() -> np.ndarray:
@@ -49,11 +50,8 @@ def _character_classes() -> np.ndarray:
     return table
 
 
-def common_words() -> list[bytes]:
-    return sorted({w.encode() for words in COMMON_WORDS.values() for w in words.split()})
-
-
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+DISTANCES = ["class_distance", "word_distance"]
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -75,29 +73,102 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure() -> Column:
-    """Function of a text column: ``STATISTICS`` and the histograms ``classes`` and ``common``."""
-    longs = [StructField(c, LongType()) for c in STATISTICS]
-    arrays = [StructField(c, ArrayType(LongType())) for c in ("classes", "common")]
-
-    @F.arrow_udf(StructType(longs + arrays))
+def base_failed(n_words, n_repeat_words):
+    """Under 50 words, or over half of them in repeated windows of three; for columns and numbers."""
+    return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
+
+
+def character_classes(text: bytes, class_of: np.ndarray) -> np.ndarray:
+    return np.bincount(class_of[np.frombuffer(text, np.uint8)], minlength=CLASSES + 1)[:CLASSES]
+
+
+class Reference(NamedTuple):
+    """Mean histograms of a language; ``common`` ends with the share of all words not in ``words``."""
+
+    words: list[bytes]
+    classes: np.ndarray
+    common: np.ndarray
+
+
+def _shares(batches):
+    """Sums over each language's documents: their number, and their shares of each class and word."""
+    class_of = _character_classes()
+    sums: defaultdict = defaultdict(float)
+
+    def flush():
+        keys = list(sums)
+        columns = [pa.array([k[i] for k in keys], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.binary()))]
+        batch = pa.RecordBatch.from_arrays([*columns, pa.array(list(sums.values()), pa.float64())], ["lang", "class", "word", "share"])
+        sums.clear()
+        return batch
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
+            words = (text or b"").split()
+            if len(words) < MIN_WORDS or base_failed(len(words), repeated_words(words)):
+                continue
+            sums[lang, None, None] += 1
+            classes = character_classes(text, class_of)
+            for i, n in enumerate(classes.tolist()):
+                sums[lang, i, None] += n / int(classes.sum())
+            for word, n in Counter(text.lower().split()).items():
+                sums[lang, None, word] += n / len(words)
+            if len(sums) > HELD_WORDS:
+                yield flush()
+    yield flush()
+
+
+def references(documents: DataFrame) -> list[Reference]:
+    """The reference of every language with ``MIN_DOCUMENTS`` documents that pass the base rules."""
+    sums = documents.filter("lang is not null").select("lang", "text").mapInArrow(
+        _shares, "lang string, class int, word binary, share double")
+    sums = save(sums.groupBy("lang", "class", "word").agg(F.sum("share").alias("share")), "language-shares")
+    sizes = sums.filter(F.col("class").isNull() & F.col("word").isNull() & (F.col("share") >= MIN_DOCUMENTS)).select(
+        "lang", F.col("share").alias("documents"))
+    shares = sums.join(F.broadcast(sizes), "lang").withColumn("share", F.col("share") / F.col("documents"))
+    classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES))
+    words: dict[str, list] = defaultdict(list)
+    for r in shares.filter(F.col("class").isNotNull() | (F.col("word").isNotNull() & (F.col("share") >= LEAST_SHARE))).collect():
+        if r["word"] is None:
+            classes[r["lang"]][r["class"]] = r["share"]
+        else:
+            words[r["lang"]].append((-r["share"], bytes(r["word"])))
+    out = []
+    for lang in sorted(classes):
+        common = sorted(words[lang])[:COMMON_WORDS]
+        known = [-share for share, _ in common]
+        out.append(Reference([w for _, w in common], classes[lang], np.array([*known, max(0.0, 1 - sum(known))])))
+    return out
+
+
+def measure(languages: list[Reference]) -> Column:
+    """Function of a text column: ``STATISTICS`` and both distances from the nearest of ``languages``."""
+    fields = [StructField(c, LongType()) for c in STATISTICS] + [StructField(c, DoubleType()) for c in DISTANCES]
+
+    @F.arrow_udf(StructType(fields))
     def statistics(texts: pa.Array) -> pa.Array:
-        class_of, index = _character_classes(), {w: i for i, w in enumerate(common_words())}
+        class_of, index = _character_classes(), {}
+        for language in languages:
+            for word in language.words:
+                index.setdefault(word, len(index))
         inside = bytes(range(0x80, 0xC0)) + SPACES
-        rows, classes, common = [], [], []
-        for text in texts.cast(pa.binary()).to_pylist():
+        numbers = np.zeros((len(texts), len(STATISTICS)), dtype=np.int64)
+        classes, common = np.zeros((len(texts), CLASSES)), np.zeros((len(texts), len(index)))
+        for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
             text = text or b""
             words = text.split()
-            rows.append((len(words), len(text.translate(None, inside)), len(text) - len(text.translate(None, SYMBOLS)),
-                         repeated_lines(text), repeated_words(words)))
-            classes.append(np.bincount(class_of[np.frombuffer(text, np.uint8)], minlength=CLASSES + 1)[:CLASSES])
+            numbers[row] = (len(words), len(text.translate(None, inside)), len(text) - len(text.translate(None, SYMBOLS)),
+                            repeated_lines(text), repeated_words(words))
+            classes[row] = character_classes(text, class_of)
             found = [index[w] for w in text.lower().split() if w in index]
-            known = np.bincount(np.array(found, dtype=np.int64), minlength=len(index) + 1)
-            known[-1] = len(words) - len(found)
-            common.append(known)
-        numbers = np.array(rows, dtype=np.int64).reshape(-1, len(STATISTICS))
-        lists = [pa.array([list(map(int, x)) for x in side], pa.list_(pa.int64())) for side in (classes, common)]
-        return pa.StructArray.from_arrays([*map(pa.array, numbers.T), *lists], [*STATISTICS, "classes", "common"])
+            common[row] = np.bincount(np.array(found, dtype=np.int64), minlength=len(index))
+        nearest = np.zeros((2, len(texts)))
+        for i, language in enumerate(languages):
+            own = common[:, [index[w] for w in language.words]]
+            others = numbers[:, :1] - own.sum(axis=1, keepdims=True)
+            far = np.stack([distance(classes, language.classes), distance(np.hstack([own, others]), language.common)])
+            nearest = far if i == 0 else np.where(far.sum(axis=0) < nearest.sum(axis=0), far, nearest)
+        return pa.StructArray.from_arrays([pa.array(c) for c in (*numbers.T, *nearest)], [*STATISTICS, *DISTANCES])
 
     return statistics.asNondeterministic()  # else Spark may measure once for each use of the column
 
@@ -112,51 +183,22 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((from_p + from_q) / 2, 0, 1))
 
 
-def _references(measured: DataFrame, column: str) -> list[list[float]]:
-    """Mean histogram of each language: as many rows as there are languages."""
-    total = F.greatest(F.aggregate(column, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(1))
-    cells = measured.filter("lang is not null and not base_failed").select(
-        "lang", total.alias("total"), F.posexplode(column).alias("at", "n")).filter("n > 0")
-    documents = {r["lang"]: r["n"] for r in measured.filter("lang is not null and not base_failed")
-                 .groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    length = CLASSES if column == "classes" else len(common_words()) + 1
-    out = {lang: [0.0] * length for lang in documents}
-    for r in cells.groupBy("lang", "at").agg(F.sum(F.col("n") / F.col("total")).alias("share")).collect():
-        out[r["lang"]][r["at"]] = r["share"] / documents[r["lang"]]
-    return list(out.values())
-
-
 def judge(documents: DataFrame) -> DataFrame:
     """``documents`` without ``text``, with ``STATISTICS``, two distances and two verdicts.
 
     ``base_failed``: under 50 words, or over half of them in repeated windows of three.
-    ``kept``: not that, and near enough to the language references.  A null text counts as
-    empty and fails; where no document has a language, nothing is rejected by distance.
-    Columns with the names of results are replaced.
+    ``kept``: not that, and near enough to one language's references.  A null text counts as
+    empty and fails; where no language has enough documents, nothing is rejected by distance.
+    A document's own ``lang`` does not decide which language it is compared with.  Columns
+    with the names of results are replaced.
     """
-    results = [*STATISTICS, "base_failed", "class_distance", "word_distance", "kept"]
+    results = [*STATISTICS, "base_failed", *DISTANCES, "kept"]
     others = [c for c in documents.columns if c not in (*results, "text", "_measured")]
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = save(
-        documents.select(*others, measure()("text").alias("_measured")).select(*others, "_measured.*")
-        .withColumn("base_failed", base_failed), "measured")
-    references = {c: _references(measured, c) for c in ("classes", "common")}
-
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def distances(classes: pa.Array, common: pa.Array) -> pa.Array:
-        out = []
-        for name, column in (("classes", classes), ("common", common)):
-            counts = np.array(column.to_pylist(), dtype=np.float64)
-            nearest = [distance(counts, np.array(r)) for r in references[name]]
-            out.append(np.min(nearest, axis=0) if nearest else np.zeros(len(counts)))
-        return pa.array(list(map(list, zip(*out, strict=True))), pa.list_(pa.float64()))
-
-    judged = measured.withColumn("_far", distances("classes", "common"))
-    far = F.col("_far")[0] + F.col("_far")[1]
+    measured = documents.select(*others, measure(references(documents))("text").alias("_measured")).select(*others, "_measured.*")
+    far = F.col("class_distance") + F.col("word_distance")
     odd = (F.col("n_words") >= MIN_WORDS) & (far > MAX_DISTANCE + SAMPLING_ERROR / F.sqrt("n_words"))
-    return judged.select(
-        *others, *STATISTICS, "base_failed", F.col("_far")[0].alias("class_distance"),
-        F.col("_far")[1].alias("word_distance"), (~F.col("base_failed") & ~odd).alias("kept"))
+    failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
+    return measured.select(*others, *STATISTICS, failed.alias("base_failed"), *DISTANCES, (~failed & ~odd).alias("kept"))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -227,6 +227,20 @@ def test_quality_counts_and_verdicts(spark, none):
     assert quality.judge(none.withColumn("lang", F.lit("en"))).count() == 0
 
 
+def test_text_without_common_words_is_odd_beside_any_language(spark):
+    rng = random.Random(4)
+    rare = lambda: "".join(rng.choices("abdeghilmnorstu", k=rng.randint(2, 9)))
+
+    def prose(common):      # made-up text: half of it are a few common words
+        return " ".join(rng.choice(common.split()) if rng.random() < 0.5 else rare() for _ in range(300))
+
+    rows = [("en", prose("the of and to in a is that for it"), True) for _ in range(60)]
+    rows += [("it", prose("di che il per un sono mi ho si lo"), True) for _ in range(60)]
+    rows += [(lang, " ".join(rare() for _ in range(300)), False) for lang in ("en", "it", "seldom", None)]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, fine boolean")
+    assert quality.judge(frame).filter("kept != fine").count() == 0
+
+
 def test_suffix_tree_reads_lanes_as_one_text(spark, documents, none, monkeypatch):
     tree = suffix_lm.learn(documents)
     flat, _ = suffix_lm.letters([b"the river of stone " * 40])

@@ -1,40 +1,46 @@
 """Deal documents into shards that are balanced in bytes, tokens and rows at once.
 
-Equal texts form a group that stays together, unless it is so large that a shard could not
-be balanced around it; then it is split.  Groups are placed from the largest to the
+Equal texts form a group that stays together.  Groups are placed from the largest to the
 smallest, each into the shard where the dot product of its sizes and the shard's free
-capacity is highest.  Placing runs in stretches of groups, each of which balances its own
-share of every shard.
+capacity is highest.  All are placed against the same capacities: those too small to tell
+in a shard's balance are first bundled, so that the items to place have a bound, whatever
+the size of the table.
 """
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import running_place, save
 
-STRETCH = 50_000            # groups placed in one task
-PARTS_OF_SHARD = 50         # a group takes at most this fraction of a shard's bytes or rows
+BUNDLES_OF_SHARD = 500      # smaller groups than this fraction of a shard are bundled to about that size
 SIZES = ("_bytes", "_tokens", "_rows")
 WEIGHTS = (1.0, 0.3, 0.03)  # of bytes, tokens and rows: rows even out by themselves
+PARTS_OF_SHARD = 50         # a part of a group takes at most this fraction of a shard
+
 
+def place(sizes: np.ndarray, most: np.ndarray, shards: int) -> list[list[int]]:
+    """The shards of every item, a row of ``sizes``; all items together fill the shards evenly.
 
-def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of every group (row of ``sizes``), all of which fill the shards evenly."""
+    An item with several shards, ``most`` of them at most, is to be dealt to them in equal parts.
+    """
     total = sizes.sum(axis=0)
     scaled = sizes / np.where(total > 0, total / shards, 1.0)
     free = np.ones((shards, sizes.shape[1]))
-    shard = np.zeros(len(sizes), dtype=np.int32)
+    placed: list[list[int]] = [[]] * len(sizes)
     for i in np.argsort(-(scaled @ WEIGHTS), kind="stable"):
-        shard[i] = best = int(np.argmax(free @ (scaled[i] * WEIGHTS)))
-        free[best] -= scaled[i]
-    return shard
+        best = np.argsort(-(free @ (scaled[i] * WEIGHTS)), kind="stable")
+        parts = _parts(scaled[i], free[best], most[i])
+        free[best[:parts]] -= scaled[i] / parts
+        placed[i] = best[:parts].tolist()
+    return placed
+
+
+def _parts(size: np.ndarray, free: np.ndarray, most: float) -> int:
+    """How many of the shards, which have ``free`` capacity, an item of ``size`` is dealt to."""
+    return int(max(1, min(np.ceil(size.max() * PARTS_OF_SHARD), most, len(free))))
 
 
 def assign_shards(documents: DataFrame, group: str, size: str, tokens: str, shards: int = 40) -> DataFrame:
@@ -43,6 +49,7 @@ def assign_shards(documents: DataFrame, group: str, size: str, tokens: str, shar
     ``group`` names what stays together, ``size`` and ``tokens`` the sizes to balance; null
     sizes count as 0 and a null group is a group.  All rows are placed, also repeated ones.
     """
+    spark = documents.sparkSession
     others = [c for c in documents.columns if c not in ("shard", "slot")]
     rows = save(documents.select(
         *others, F.coalesce(size, F.lit(0)).cast("double").alias("_bytes"),
@@ -50,25 +57,24 @@ def assign_shards(documents: DataFrame, group: str, size: str, tokens: str, shar
         F.coalesce(group, F.lit("")).alias("_group")), "sized")
     sums = [F.sum(s).alias(s) for s in SIZES]
     total = rows.agg(*sums).first()
-    # At most 2 * shards * PARTS_OF_SHARD groups are as large as that.
-    parts = F.ceil(F.greatest(*[F.col(s) / F.lit((total[s] or 1.0) / shards / PARTS_OF_SHARD)
-                                for s in ("_bytes", "_rows")]))
-    large = rows.groupBy("_group").agg(*sums).select(F.col("_group").alias("_large"), parts.alias("_parts")).filter("_parts > 1")
-    split = rows.join(F.broadcast(large), F.col("_group") == F.col("_large"), "left").withColumn(
-        "_part", F.coalesce(F.pmod(F.xxhash64(*others), F.col("_parts")), F.lit(0)).cast("long")).drop("_large", "_parts")
-    split = save(split, "split-groups")
-    groups = split.groupBy("_group", "_part").agg(*sums)
-    stretches = groups.count() // STRETCH + 1
-
-    def put(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("_group", "ascending"), ("_part", "ascending")])
-        sizes = np.stack([table.column(s).to_numpy() for s in SIZES], axis=1)
-        return pa.table({"_group": table.column("_group"), "_part": table.column("_part"), "shard": place(sizes, shards)})
-
-    placed = groups.groupBy(F.pmod(F.xxhash64("_group", "_part"), F.lit(stretches)).alias("_stretch")).applyInArrow(
-        put, "_group string, _part long, shard int")
-    dealt = split.join(placed, ["_group", "_part"]).select(*others, "shard", F.lit(1).alias("_rows"))
-    return running_place(dealt, "_rows", "slot", key="shard").select(*others, "shard", "slot")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    bundles = shards * BUNDLES_OF_SHARD
+    bundle = F.pmod(F.xxhash64("_group"), F.lit(bundles)).cast("int")
+    # At most one group for each bundle and kind of size is as large as that.
+    large = F.greatest(*[F.col(s) * F.lit(bundles / (total[s] or 1.0)) for s in SIZES]) >= 1
+    items = rows.groupBy("_group").agg(*sums).groupBy(
+        F.when(large, F.col("_group")).alias("_name"), F.when(~large, bundle).alias("_bundle")).agg(*sums).toPandas()
+    items = items.sort_values(["_name", "_bundle"], ignore_index=True)
+    most = np.where(items["_name"].isna(), 1, items["_rows"])
+    placed = place(items[list(SIZES)].to_numpy(dtype=float), most, shards)
+    named = [(n, s) for n, s in zip(items["_name"], placed, strict=True) if n is not None]
+    bundled = [(int(b), s[0]) for n, b, s in zip(items["_name"], items["_bundle"], placed, strict=True) if n is None]
+    dealt = rows.join(F.broadcast(spark.createDataFrame(named, "_name string, _shards array<int>")), F.col("_group") == F.col("_name"), "left")
+    dealt = dealt.withColumn("_bundle", F.when(F.col("_name").isNull(), bundle)).join(
+        F.broadcast(spark.createDataFrame(bundled, "_bundle int, _shard int")), "_bundle", "left")
+    whole = dealt.filter("_name is null or size(_shards) = 1").select(
+        *others, F.coalesce(F.col("_shard"), F.get("_shards", F.lit(0))).alias("shard"), "_rows")
+    if any(len(s) > 1 for _, s in named):
+        torn = running_place(dealt.filter("size(_shards) > 1"), "_rows", "_nth", key="_group")
+        whole = whole.unionByName(torn.select(
+            *others, F.get("_shards", F.pmod("_nth", F.size("_shards")).cast("int")).alias("shard"), "_rows"))
+    return running_place(whole, "_rows", "slot", key="shard").select(*others, "shard", "slot")

@@ -184,6 +184,15 @@ def test_shards_are_balanced_and_slots_gapless(spark, documents, none):
     assert sharding.assign_shards(empty, "text", "n", "n").count() == 0
 
 
+def test_bundles_and_a_hot_group_fill_shards_evenly(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUNDLES_OF_SHARD", 50)      # many groups for each bundle
+    rows = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("digest"),
+        (F.lit(100) + F.col("id") * 7919 % 50).alias("size"))
+    sums = sharding.assign_shards(rows, "digest", "size", "size", shards=8).groupBy("shard").agg(F.sum("size").alias("n")).toPandas()
+    assert len(sums) == 8 and sums["n"].max() <= 1.01 * sums["n"].mean()
+
+
 def test_url_rules_match_a_plain_reading(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
     urls = [None, "", "no scheme", "http://a.net", "http://a.NET/", "https://x.example.net/en/1?q#f", "http://example.com/de/#x",

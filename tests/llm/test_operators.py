@@ -193,6 +193,15 @@ def test_bundles_and_a_hot_group_fill_shards_evenly(spark, monkeypatch):
     assert len(sums) == 8 and sums["n"].max() <= 1.01 * sums["n"].mean()
 
 
+def test_only_groups_too_large_for_a_shard_are_split(spark):
+    names = ["hot"] * 300 + ["half"] * 50 + [f"pair{i // 2}" for i in range(200)] + [f"single{i}" for i in range(250)]
+    frame = spark.createDataFrame([(i, n, 100) for i, n in enumerate(names)], "doc_id long, digest string, size long")
+    placed = sharding.assign_shards(frame, "digest", "size", "size", shards=8).toPandas()
+    split = placed.groupby("digest")["shard"].nunique()
+    assert split["hot"] == 3 and (split.drop("hot") == 1).all()
+    assert placed.groupby("shard").size().max() <= 1.05 * 100
+
+
 def test_url_rules_match_a_plain_reading(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
     urls = [None, "", "no scheme", "http://a.net", "http://a.NET/", "https://x.example.net/en/1?q#f", "http://example.com/de/#x",

@@ -15,14 +15,20 @@ from marketlake.llm.tables import read_documents, save
 from marketlake.llm.tokens import read_file, token_width, tokenizer_path
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``decided``."""
-    return docs.join(decided.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_key`` for every row; ``doc_id`` may repeat or be null."""
+    return save(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _keep(keyed: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``_key`` is in ``decided``, without it."""
+    return keyed.join(decided.select("_key"), "_key", "left_semi").drop("_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and odd documents."""
-    return _keep(docs, quality.judge(docs.select("doc_id", "text", "lang")).filter("kept"))
+    whole = docs.select("text", "lang", F.struct(*docs.columns).alias("_document"))
+    return quality.judge(whole).filter("kept").select("_document.*")
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +40,17 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest doc_id."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs.select("doc_id", "text")).filter("kept"))
+    """Of equal texts, keep the document with the largest doc_id, and one if that repeats."""
+    keyed = _keyed(docs)
+    return _keep(keyed, exact_dedup.exact_duplicates(keyed.select("_key", "doc_id", "text")).filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the least doc_id."""
-    return _keep(docs, simhash.near_duplicates(docs, distance=2, words=3).filter("doc_id = component_id"))
+    """Of near-duplicate documents, keep the one with the least doc_id, and one if that repeats."""
+    keyed = _keyed(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    found = simhash.near_duplicates(keyed.select(rank.alias("doc_id"), "text"), distance=2, words=3)
+    return _keep(keyed, found.filter("doc_id._key = component_id._key").select("doc_id._key"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

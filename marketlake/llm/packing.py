@@ -73,7 +73,7 @@ def _stretch(length: int, width: int):
     """Cut the documents of one stretch into pieces and lay these out in sequences."""
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("source", "ascending"), ("place", "ascending")])
-        num = {c: table.column(c).to_numpy() for c in ("place", "start", "size", "doc_id", "doc_tokens")}
+        num = {c: table.column(c).to_numpy() for c in ("place", "start", "size", "doc_tokens")}
         coded = table.column("source").combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         first = np.flatnonzero(np.r_[True, coded[1:] != coded[:-1]])
         queued = np.add.reduceat(num["size"], first)
@@ -97,7 +97,7 @@ def _stretch(length: int, width: int):
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), dtype=f"<u{width}").astype("<u4")
         cuts = np.r_[starts, ends[-1:]].astype(np.int64) * 4
         return pa.table({
-            "doc_id": num["doc_id"][doc],
+            "doc_id": table.column("doc_id").take(pa.array(doc)),
             "source": table.column("source").take(pa.array(doc)),
             "start": num["start"][doc] + starts - (ends_of_docs - num["size"])[doc],
             "doc_tokens": num["doc_tokens"][doc],

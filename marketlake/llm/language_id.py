@@ -14,11 +14,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
-from marketlake.llm.tables import small_batches
+from marketlake.llm.tables import sample_each, small_batches
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
@@ -122,10 +122,9 @@ def fit(labelled: DataFrame, per_language: int = 500) -> Model:
     def histogram(texts: pa.Array) -> pa.Array:
         return pa.array([features(t).astype(np.float16).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     usable = labelled.filter("lang is not null and text is not null")
-    chosen = usable.select("lang", F.xxhash64("text").alias("order")).distinct().withColumn("n", first)
-    chosen = chosen.filter(F.col("n") <= per_language).select("lang", "order")
+    hashed = usable.select("lang", F.xxhash64("text").alias("order")).distinct()
+    chosen = sample_each(hashed, "lang", per_language, F.col("order"))
     sample = usable.withColumn("order", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "order"], "left_semi")
     rows = sample.dropDuplicates(["lang", "order"]).select("lang", histogram("text").alias("x")).collect()
     x = np.frombuffer(b"".join(r["x"] for r in rows), dtype=np.float16).reshape(-1, BUCKETS)

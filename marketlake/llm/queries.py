@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, exact_dedup, language_id, packing, quality, sharding, simhash, suffix_lm, token_files, url_filter
+from marketlake.llm import bpe, exact_dedup, language_id, packing, quality, sharding, simhash, suffix_lm, token_files, toxicity, url_filter
 from marketlake.llm.tables import WORD, lower_ascii, read_documents
 from marketlake.llm.tokens import read_file, token_width, tokenizer_path
 from marketlake.session import run_folder
@@ -111,3 +111,12 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log10 probability, learned from nine tenths of the documents."""
     return suffix_lm.score(read_documents(spark, root).select("doc_id", "text", (_fold(10) == 0).alias("held_out")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, scored by what the labels of two thirds of them teach."""
+    documents = read_documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(_fold(3) != 1)
+    model = toxicity.fit(documents, labels)
+    scored = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

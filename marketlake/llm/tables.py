@@ -123,6 +123,19 @@ def running_place(df: DataFrame, size: str, into: str, key: str | None = None) -
     return joined.withColumn(into, F.col(into) + F.col("_base")).drop("_from", "_key", "_base", "_sum")
 
 
+def sample_each(rows: DataFrame, by: str, most: int, order: Column) -> DataFrame:
+    """At most ``most`` rows of each value of ``by``, those with the least ``order``, a 64-bit hash.
+
+    Counts tell below which hash about twice as many rows lie; only these are ranked, so no
+    task ranks all rows of a frequent value.
+    """
+    counts = small(rows.groupBy(by).agg(F.count(F.lit(1)).alias("_all")))
+    share = (F.col("_order") / F.lit(2.0 ** 64) + 0.5) * F.col("_all")
+    few = rows.withColumn("_order", order).join(counts, by).filter(share <= 2 * most + 20)
+    first = F.row_number().over(Window.partitionBy(by).orderBy("_order"))
+    return few.withColumn("_rank", first).filter(F.col("_rank") <= most).select(rows.columns)
+
+
 def small(facts: DataFrame) -> DataFrame:
     """``facts`` to join by broadcast if they have few rows, else by whatever Spark plans.
 

@@ -38,7 +38,7 @@ LEAST_TEXTS = 3             # of the sample that a feature must occur in
 CLEAR = 4.0                 # standard errors between a feature's toxic texts and chance that make it clear
 STRENGTH = 1e-4             # of the penalty on weights of clear features,
 DOUBT = 1.0                 # and of all others
-FAIRNESS = 10.0             # strength of the penalty on score changes under exchanged terms
+FAIRNESS = 1.0              # strength of the penalty on score changes under exchanged terms
 HELD_WORDS = 200_000
 
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 32 for b in range(256))

@@ -52,5 +52,5 @@ def test_naming_a_group_is_not_held_against_a_text():
     neutral = "women"
     unfair = t._Scorer(t.Model(list(words), np.array(toxic), fairness=0.0)).score(neutral)
     fair = t._Scorer(t.Model(list(words), np.array(toxic))).score(neutral)
-    assert unfair > 0.5 > fair
+    assert unfair > 0.3 and fair < 0.03
     assert t._Scorer(t.Model(list(words), np.array(toxic))).score("women bark grobnik") > 0.7

@@ -5,7 +5,10 @@
     python -m marketlake.cli backfill --bronze DIR --out DIR --date 2024-03-13 [--symbol AAPL] [--stream ticks|trades]
     python -m marketlake.cli maintain --out DIR
     python -m marketlake.cli ingest   --messages PATH --registry PATH --out DIR --checkpoint DIR [--once]
+    python -m marketlake.cli ingest-json   --source SOURCE --out DIR --checkpoint DIR [--max-messages N] [--once]
+    python -m marketlake.cli ingest-trades --source SOURCE --registry PATH --out DIR --checkpoint DIR [--max-messages N] [--once]
 
+SOURCE is ``kafka:host:port,...`` or a path of message files in the Kafka column layout.
 ``--bronze`` is a folder holding ``tick_bronze.parquet`` and ``trade_bronze.parquet``;
 ``--out`` is the tables root the silver, replay and maintenance jobs share.
 """
@@ -17,6 +20,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from marketlake.streaming import backlog
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="marketlake")
@@ -49,6 +54,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--once", action="store_true", help="process what is available, then stop")
     ingest.add_argument("--every", default="10 seconds", help="trigger interval when running continuously")
+
+    for name, feed in backlog.FEEDS.items():
+        job = sub.add_parser(f"ingest-{name}", help=f"store the messages of the topic {feed.topic} in a bronze table")
+        job.add_argument("--source", required=True, help="kafka:host:port,... or a path of message files")
+        job.add_argument("--topic", default=feed.topic)
+        job.add_argument("--max-messages", type=int, default=feed.most, help="messages of one micro-batch")
+        job.add_argument("--out", required=True)
+        job.add_argument("--checkpoint", required=True)
+        job.add_argument("--once", action="store_true", help="process what is available, then stop")
+        job.add_argument("--every", default=feed.every, help="trigger interval when running continuously")
+        if name == "trades":
+            job.add_argument("--registry", required=True, help="schema registry table")
+            job.add_argument("--schema-id", type=int, default=backlog.TRADE_SCHEMA_ID)
     return p
 
 
@@ -90,6 +108,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         query = ingest.ingest_unified(topic_pattern_stream(spark, args.messages),
                                       lambda: spark.read.parquet(args.registry), args.out, args.checkpoint, trigger)
         query.awaitTermination()
+    elif args.job in ("ingest-json", "ingest-trades"):
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+        decode = None
+        if args.job == "ingest-trades":
+            decode = backlog.trade_fields(spark.read.parquet(args.registry), args.schema_id)
+        report = backlog.ingest(spark, args.source, args.out, args.checkpoint, args.topic, args.max_messages, decode, trigger)
+        print(f"{report.messages} messages in {report.batches} batches of at most {report.largest}")
     return 0
 
 

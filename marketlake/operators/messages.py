@@ -32,21 +32,45 @@ def select_topics(envelopes: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) ->
     return envelopes.filter(topic_matches(pattern))
 
 
+# Closes the array that a value is parsed in; missing if the value's own text closed it.
+_END = "_end_of_value"
+
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+NESTED_LEVELS = 4
+
+
+def _written_number(text: Column, name: str) -> Column:
+    """A number in the top-level field ``name``, as the JSON text writes it.
+
+    String values and then nested objects and arrays, up to ``NESTED_LEVELS`` deep, are taken
+    out first, so that nothing in them is mistaken for the field.
+    """
+    bare = F.regexp_replace(text, rf"^\s+|({_STRING}\s*+:)|{_STRING}", "$1")
+    for _ in range(NESTED_LEVELS):
+        bare = F.regexp_replace(bare, r"(?<=[:,\[\s])[\[{][^\[\]{}]*+[\]}]", "")
+    return F.regexp_extract(bare, rf'(?s)^.*"{name}"\s*:\s*({_NUMBER})', 1)
+
+
 def parse_json_fields(envelopes: DataFrame, schema, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and the schema's fields of each UTF-8 JSON value.
 
-    ``from_json`` yields null for bad JSON, non-objects and mistyped numeric
-    fields, and keeps a number in a text field as Spark renders it (``1.50``
-    reads as ``1.5``).  A text field holding a boolean, object or array is a
-    wrong type too: where the parsed text could be one (``true``, ``false``,
-    ``{...``, ``[...``), its JSON type is checked on a variant parse, so the
-    second parse runs only for those rare rows.  Both parses stay on the JVM.
+    ``from_json`` ignores what follows a value, so the value is parsed as the first item of
+    an array with a closing item of our own: any other text between them makes it bad JSON.
+    Bad JSON and non-objects give nulls, as do mistyped fields.  ``from_json`` also turns
+    whatever a text field holds into text.  Where that could be a boolean, object, array or
+    fraction, its JSON type is checked on a variant parse: the first three are wrong types,
+    and a number's text is taken from the JSON as written (``1.50``, ``1e3``).  All of this
+    stays on the JVM, and the checks run only for those rare rows.
     """
     text = F.col("value").cast("string")
-    parsed = envelopes.select(*keep, F.col("value").alias("_raw"), F.from_json(text, schema, STRICT_JSON).alias("_e"))
+    item = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(item), STRICT_JSON)
+    whole = envelopes.select(*keep, F.col("value").alias("_raw"), items.alias("_items"))
+    alone = (F.size("_items") == 2) & (F.get("_items", F.lit(1))[_END] == 1)
+    parsed = whole.select(*keep, "_raw", F.when(alone, F.get("_items", F.lit(0))).alias("_e"))
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    suspect = {n: F.coalesce(F.col(f"_e.{n}").isin("true", "false") | F.col(f"_e.{n}").startswith("{")
-                             | F.col(f"_e.{n}").startswith("["), F.lit(False)) for n in texts}
+    suspect = {n: F.coalesce(F.col(f"_e.{n}").rlike(r"^(true$|false$|[{\[]|-?[0-9.]+(E-?[0-9]+)?$)"), F.lit(False)) for n in texts}
     any_suspect = F.lit(False)
     for flag in suspect.values():
         any_suspect = any_suspect | flag
@@ -57,8 +81,10 @@ def parse_json_fields(envelopes: DataFrame, schema, keep: list[str]) -> DataFram
         value = F.col(f"_e.{f.name}")
         if f.name in suspect:
             kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{f.name}", "variant"))
-            wrong = F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
-            value = F.when(suspect[f.name] & wrong, F.lit(None).cast("string")).otherwise(value)
+            value = (
+                F.when(~suspect[f.name] | kind.isNull() | (kind == "STRING"), value)
+                .when(~kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), _written_number(F.col("_raw").cast("string"), f.name))
+            )
         fields.append(value.alias(f.name))
     return checked.select(*keep, *fields)
 
@@ -66,9 +92,9 @@ def parse_json_fields(envelopes: DataFrame, schema, keep: list[str]) -> DataFram
 def decode_json(envelopes: DataFrame, schema=JSON_EVENT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
     """Parse each UTF-8 JSON value into the schema's fields, flattened.
 
-    Bad JSON or a non-object gives all-null fields, a mistyped field gives null in
-    that field only, a number in a text field keeps its text, extra fields are
-    ignored.
+    Bad JSON, a non-object or text after the object gives all-null fields, a mistyped
+    field gives null in that field only, a number in a text field keeps its text as
+    written, extra fields are ignored.
     """
     keep = COORDINATES if keep is None else keep
     return parse_json_fields(envelopes, schema, keep)

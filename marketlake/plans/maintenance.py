@@ -1,13 +1,12 @@
 """Table maintenance: decide, compact and cluster.
 
-* ``needs_compaction``: a table with at least ``min_files`` data files (5 by
-  default) is worth rewriting; fewer files skip both compaction and clustering.
-* ``compact``: rewrite into fewer, larger files, same rows and partitioning (at
+* ``maintain_tables``: in many tables, rewrite the partitions that have gathered small files,
+  each sorted by symbol and time (see ``marketlake.plans.partitions``); one failure does not
+  stop the rest, and each table yields one status row.
+* ``compact``: rewrite a whole table into fewer, larger files, same rows and partitioning (at
   most ``target_files`` per partition when given).
-* ``cluster``: rewrite with rows range-partitioned and sorted by a column, so
+* ``cluster``: rewrite a whole table with rows range-partitioned and sorted by a column, so
   each value's rows sit in few files and Parquet min/max statistics skip the rest.
-* ``maintain_tables``: run the three over many tables; one failure does not stop
-  the rest, and each table yields one status row.
 
 Every rewrite completes the new table beside the old one, then swaps the two by renaming
 (see ``marketlake.sources.fs``).
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.plans.partitions import MIN_FILES, compact_small_partitions, partitions
 from marketlake.plans.silver import EVENT_PARTITIONS, METRIC_PARTITIONS, SILVER_TABLES, build_all_silver
 from marketlake.session import prepare, run_folder
 from marketlake.sources.fs import (
@@ -28,8 +28,8 @@ from marketlake.sources.fs import (
 )
 from marketlake.sources.tables import read_table
 
-MIN_FILES = 5
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+TIMES = ("event_timestamp", "window_start", "event_time")     # the first of them follows the clustering column
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -53,11 +53,6 @@ def data_files(spark: SparkSession, path: str) -> int:
     return len(spark.read.parquet(path).inputFiles())
 
 
-def needs_compaction_of(spark: SparkSession, path: str, min_files: int = MIN_FILES) -> tuple[int, bool]:
-    n = data_files(spark, path)
-    return n, n >= min_files
-
-
 def compact(spark: SparkSession, path: str, partition_by: list[str] | None = None,
             target_files: int | None = None) -> dict:
     """Rewrite the table into fewer, larger files, keeping its partitioning.
@@ -75,10 +70,11 @@ def compact(spark: SparkSession, path: str, partition_by: list[str] | None = Non
 
 
 def cluster_layout(partition_by: list[str], by: str, files: int):
-    """Range-partition on (partition columns, ``by``) into ``files`` writer tasks
-    and sort within each, so each value of ``by`` spans few files."""
+    """Range-partition on (partition columns, ``by``, event time) into ``files`` writer tasks
+    and sort within each, so each value of ``by`` spans few files.  The time lets a frequent
+    value be dealt to several tasks."""
     def layout(df: DataFrame) -> DataFrame:
-        keys = [*partition_by, by]
+        keys = [*partition_by, by, *[c for c in TIMES if c in df.columns][:1]]
         return df.repartitionByRange(files, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     return layout
 
@@ -115,24 +111,18 @@ def clustered_file_count(spark: SparkSession, path: str, partition_by: list[str]
     return max(1, partition_count(df, partition_by), by_size)
 
 
-def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FILES,
-                   target_files: int | None = None) -> tuple:
-    """Check one table and, when it has enough files, compact and cluster it in a
-    single rewrite; returns its status row."""
+def maintain_table(spark: SparkSession, spec: TableSpec, min_files: int = MIN_FILES) -> tuple:
+    """Rewrite one table's partitions that have gathered small files; returns its status row."""
     try:
         if not path_exists(spark, spec.path):
             return (spec.path, "failed", None, None, None, "table does not exist")
-        before, due = needs_compaction_of(spark, spec.path, min_files)
-        if not due:
-            return (spec.path, "skipped", before, before, None, f"fewer than {min_files} files")
-        if spec.cluster_by:
-            files = clustered_file_count(spark, spec.path, list(spec.partition_by))
-            cluster(spark, spec.path, spec.cluster_by, list(spec.partition_by), files)
-        else:
-            compact(spark, spec.path, list(spec.partition_by), target_files)
-        after = data_files(spark, spec.path)
-        rows = spark.read.parquet(spec.path).count()
-        return (spec.path, "rewritten", before, after, rows, None)
+        cluster_by = [spec.cluster_by, *TIMES] if spec.cluster_by else []
+        done = compact_small_partitions(spark, spec.path, cluster_by, min_files).agg(
+            F.sum("files_before"), F.sum("files_after"), F.count_if("rewritten"), F.max("error")).first()
+        before, after, rewritten, error = done
+        status = "failed" if error else "rewritten" if rewritten else "skipped"
+        rows = spark.read.parquet(spec.path).count() if rewritten else None
+        return (spec.path, status, before, after, rows, error)
     except Exception as exc:  # one table's failure must not stop the others
         return (spec.path, "failed", None, None, None, f"{type(exc).__name__}: {exc}")
 
@@ -159,14 +149,16 @@ def _built_silver(spark: SparkSession, root: str) -> str:
 
 
 def needs_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Build the silver tables from bronze, then decide per table whether it has
-    enough files (five or more) to be compacted."""
+    """Build the silver tables from bronze, then tell for each how many partitions have
+    gathered enough small files (five or more) to be rewritten."""
     out = _built_silver(spark, root)
     rows = []
-    for spec in silver_table_specs(out):
-        n, due = needs_compaction_of(spark, spec.path)
-        rows.append((spec.path.rsplit("/", 2)[-2] + "/" + spec.path.rsplit("/", 1)[-1], n, MIN_FILES, due))
-    return spark.createDataFrame(rows, "table string, files bigint, min_files int, needs_compaction boolean")
+    for table in SILVER_TABLES:
+        found = partitions(spark, f"{out}/{table}")
+        due = sum(p.small >= MIN_FILES for p in found)
+        rows.append((table, sum(p.files for p in found), len(found), due, due > 0))
+    return spark.createDataFrame(
+        rows, "table string, files bigint, partitions bigint, due_partitions bigint, needs_compaction boolean")
 
 
 def maintain_silver_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,10 @@ from marketlake.operators import publish
 from marketlake.operators.avro import decode_payloads
 from marketlake.schemas import COORDINATES, TRADE_COLUMNS
 from marketlake.session import prepare, run_folder
+from marketlake.sources.fs import write_table
 from marketlake.sources.registry import load_registry
 from marketlake.sources.tables import read_table
+from marketlake.streaming.ingest import namespace_path
 
 
 def _avro(spark: SparkSession, root: str) -> DataFrame:
@@ -129,16 +131,20 @@ def _unified_bronze(spark: SparkSession, root: str, anchor_id: int) -> DataFrame
     namespace = entries[anchor_id].namespace
     _, fields = routing.plan[namespace]
     decoded = m.decode_namespace(routing, namespace, COORDINATES)
-    return decoded.filter("_decoded").select(*[f.name for f in fields], "event_date")
+    rows = decoded.filter("_decoded").select(*[f.name for f in fields], "event_date")
+    path = namespace_path(run_folder(spark, "unified_bronze"), namespace)
+    write_table(rows, path, ["event_date"], mode="append")
+    # The declared schema has the fields of every version; files of older ones lack the latest.
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def unified_bronze_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded tick messages as the tick namespace's unified bronze rows."""
+    """Decoded tick messages, written to the tick namespace's bronze table by date and read back."""
     return _unified_bronze(spark, root, 1)
 
 
 def unified_bronze_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded trade messages of both trade schema versions as one bronze table."""
+    """Decoded trade messages of both schema versions, written to one bronze table by date and read back."""
     return _unified_bronze(spark, root, 2)
 
 

@@ -48,11 +48,26 @@ def table_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` (relative to the table) and ``size`` of every data file; Spark lists them, none is read."""
+    p, fs = _hadoop_path(spark, path)
+    base = fs.makeQualified(p).toString().rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(path))
+    return files.select(F.substring("path", len(base) + 2, 1 << 30).alias("path"), F.col("length").alias("size"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they do not exist."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the current run created."""
     p, fs = _hadoop_path(spark, path)
@@ -146,6 +161,16 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         remove_own_folder(spark, staged)
 
 
+def replace_folder(spark: SparkSession, df: DataFrame, path: str, folder: str) -> None:
+    """Replace the files of one partition ``folder`` (relative to the table; "" for all) with the rows of ``df``."""
+    staged, previous = sibling_folder(path, "staging"), sibling_folder(path, "previous")
+    try:
+        df.write.parquet(staged)
+        _swap(spark, staged, f"{path}/{folder}".rstrip("/"), f"{previous}/{folder}".rstrip("/"))
+    finally:
+        remove_own_folder(spark, staged)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
                   layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace a whole table with ``df``, which may read the table itself.

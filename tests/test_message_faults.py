@@ -66,3 +66,17 @@ def test_only_strict_json_is_decoded(spark):
     frame = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "offset long, value binary")
     got = {r["offset"]: r["event_id"] for r in m.decode_json(frame, keep=["offset"]).collect()}
     assert got == {0: None, 1: None, 2: "a"}
+
+
+def test_json_text_is_kept_as_written_and_nothing_may_follow_an_object(spark):
+    cases = {
+        '{"event_id": 1.50}': "1.50", '{"event_id":1e3}': "1e3", '  {"event_id":-0.0}\n': "-0.0", '{"event_id":7}': "7",
+        '{"event_id": "1.0", "note": "\\"event_id\\": 7.00"}': "1.0",
+        '{"note": {"event_id": 9.00}, "event_id": 2.10, "more": [{"event_id": 3.00}]}': "2.10",
+        '{"event_id": "a"} trailing': None, '{"event_id": "a"}{"event_id": "b"}': None,
+        '{"event_id": "a"},{"event_id": "b"}': None, '{"event_id": "a"}]': None,
+        '{"event_id": true}': None, '{"event_id": [1.5]}': None, '{"event_id": "true"}': "true", "": None, "[]": None,
+    }
+    frame = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(cases)], "offset long, value binary")
+    got = {r["offset"]: r["event_id"] for r in m.decode_json(frame, keep=["offset"]).collect()}
+    assert got == dict(enumerate(cases.values()))

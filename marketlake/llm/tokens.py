@@ -14,6 +14,7 @@ import sys
 from array import array
 
 import numpy as np
+import tiktoken
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
@@ -22,6 +23,9 @@ from marketlake.llm.bpe import byte_letters, worker_wide
 CACHED_CHUNKS = 600_000   # of the latest chunks; as many older ones are kept until these are full
 CLOSING = ".,!?;:$%&*#"
 
+# What byte-level vocabularies of this kind split a text into before merging.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The tokenizer file ``name`` in ``folder``, or in the folder TOKENIZER_DIR names."""
@@ -126,9 +130,45 @@ class TextEncoder(dict):
         return (self._encode(first) if start is None else start) + b"".join(parts)
 
 
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+class ByteLevelEncoder:
+    """Encodes with a byte-level vocabulary whose ids are its merges' ranks, without a cache.
+
+    ``tiktoken`` merges so fast that no chunk need be kept.  It gives the same ids.
+    """
+
+    def __init__(self, spec: dict, tokenizer_json: str):
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.dtype = np.dtype("<u2" if len(ranks) + len(special) <= 1 << 16 else "<u4")
+        self.json = tokenizer_json
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of one text (null: none), as bytes of ``self.dtype``."""
+        try:
+            return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype(self.dtype).tobytes()
+        except ValueError:      # a stretch of white space too long for its pattern
+            ids = Tokenizer.from_str(self.json).encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype=self.dtype).tobytes()
+
+
+def _is_ranked_byte_level(spec: dict) -> bool:
+    """Whether a vocabulary is byte-level and numbers its tokens in the order of their merges."""
+    model = spec["model"]
+    if spec["normalizer"] or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
+        return False
+    return all(model["vocab"]["".join(m)] == 256 + i for i, m in enumerate(model["merges"]))
+
+
+def make_encoder(tokenizer_json: str) -> TextEncoder | ByteLevelEncoder:
+    spec = json.loads(tokenizer_json)
+    return ByteLevelEncoder(spec, tokenizer_json) if _is_ranked_byte_level(spec) else TextEncoder(tokenizer_json)
+
+
+def text_encoder(tokenizer_json: str) -> TextEncoder | ByteLevelEncoder:
     """This worker's encoder, with all it has cached."""
-    return worker_wide("text encoder", tokenizer_json, TextEncoder)
+    return worker_wide("text encoder", tokenizer_json, make_encoder)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

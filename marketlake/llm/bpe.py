@@ -1,9 +1,9 @@
 """Byte-pair encoding with word ends, and decoding, on the executors.
 
-A word is a row of parts.  The encoder keeps the parts' boundaries and, beside them, the
-rank of every adjacent pair in one flat list; it scans that list for its least rank, deletes
-the boundary between the two parts and looks up the two ranks beside it anew, until no pair
-has a rank.  Words are short, so a scan beats any queue; the rare word of hundreds of bytes
+A word is a row of parts, at first its letters.  The encoder keeps the parts as ids and, for
+every boundary between two of them, the pair's rank in one flat list; it scans that list for
+its least rank, deletes that boundary and looks up the two ranks beside it anew, until no
+pair has a rank.  Words are short, so a scan beats any queue; the rare word of hundreds of bytes
 goes through a heap that merges in the same order.
 """
 
@@ -26,7 +26,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 NO_RANK = 1 << 60
 SHORT_WORD = 200
-CACHED_CHUNKS = 400_000
+CACHED = 150_000            # of the latest keys; as many older ones are kept until these are full
+LONGEST_CACHED = 40
+CLOSING = ".,!?;:$%&*#"
 
 
 def byte_letters() -> list[str]:
@@ -36,6 +38,25 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+class Recent(dict):
+    """What ``make`` gives for each key, kept for the latest keys that are not too long."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= CACHED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class WordPieceMerger:
     """Encodes texts as the merge table of a tokenizer file says."""
 
@@ -44,75 +65,88 @@ class WordPieceMerger:
         model = spec["model"]
         self.vocabulary = model["vocab"]
         self.suffix = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(m): i for i, m in enumerate(model["merges"])}
+        ids = self.vocabulary
+        self.ranks = {ids[a] << 32 | ids[b]: i for i, (a, b) in enumerate(model["merges"])}
+        self.made = [ids[a + b] for a, b in model["merges"]]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.letters = byte_letters()
-        self.chunks: dict[str, bytes] = {}
+        self.chunks, self.merged = Recent(self._chunk), Recent(self._word)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, given as its bytes' letters."""
         if len(word) > SHORT_WORD:
             return self._merge_long(word)
-        rank, text = self.ranks, word + self.suffix
-        cuts = [*range(len(word)), len(text)]           # the last part takes the word end
-        pairs = [rank.get((text[a:b], text[b:c]), NO_RANK) for a, b, c in zip(cuts, cuts[1:], cuts[2:], strict=False)]
+        rank, made = self.ranks.get, self.made
+        parts = self._letters(word)
+        pairs = [rank(a << 32 | b, NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
         while pairs and (least := min(pairs)) < NO_RANK:
             i = pairs.index(least)
-            del cuts[i + 1], pairs[i]
+            parts[i] = made[least]
+            del parts[i + 1], pairs[i]
             if i:
-                pairs[i - 1] = rank.get((text[cuts[i - 1]:cuts[i]], text[cuts[i]:cuts[i + 1]]), NO_RANK)
+                pairs[i - 1] = rank(parts[i - 1] << 32 | parts[i], NO_RANK)
             if i < len(pairs):
-                pairs[i] = rank.get((text[cuts[i]:cuts[i + 1]], text[cuts[i + 1]:cuts[i + 2]]), NO_RANK)
-        return [self.vocabulary[text[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
+                pairs[i] = rank(parts[i] << 32 | parts[i + 1], NO_RANK)
+        return parts
+
+    def _letters(self, word: str) -> list[int]:
+        """Ids of the single letters; the last one takes the word end."""
+        return [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + self.suffix]]
 
     def _merge_long(self, word: str) -> list[int]:
-        parts: list[str | None] = [*word[:-1], word[-1] + self.suffix]
+        parts: list[int | None] = [*self._letters(word)]
         after = [*range(1, len(parts)), -1]
         before = [*range(-1, len(parts) - 1)]
 
         def ranked(i: int):
             j = after[i] if i >= 0 else -1
-            return (self.ranks.get((parts[i], parts[j]), NO_RANK), i, parts[i], parts[j]) if j >= 0 else (NO_RANK,)
+            return (self.ranks.get(parts[i] << 32 | parts[j], NO_RANK), i, parts[i], parts[j]) if j >= 0 else (NO_RANK,)
 
         heap = [r for i in range(len(parts)) if (r := ranked(i))[0] < NO_RANK]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            least, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j < 0 or parts[j] != right:
                 continue                                # one of the two has been merged since
-            parts[i], parts[j], after[i] = left + right, None, after[j]
+            parts[i], parts[j], after[i] = self.made[least], None, after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for r in (ranked(before[i]), ranked(i)):
                 if r[0] < NO_RANK:
                     heapq.heappush(heap, r)
-        return [self.vocabulary[p] for p in parts if p is not None]
-
-    def _chunk(self, chunk: str) -> list[int]:
-        """Ids of text without a blank or line feed."""
-        ids: list[int] = []
+        return [p for p in parts if p is not None]
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word in lower case."""
+        return np.array(self.merge(word if word.isascii() else "".join([self.letters[b] for b in word.encode()])), "<i4").tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of text without a blank or line feed.
+
+        Most chunks are a word of Latin letters with closing marks.  They need no normalizing
+        or splitting, and all spellings of a word share its ids.
+        """
+        word = chunk.rstrip(CLOSING)
+        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            return self.merged[word.lower()] + (self.chunks[chunk[len(word):]] if len(word) < len(chunk) else b"")
+        ids = []
         for piece in self.specials.split(chunk) if self.specials else [chunk]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                ids.append(np.array([self.special[piece]], "<i4").tobytes())
                 continue
             # Sigma at the end of a word has a lower case of its own in Python's lower().
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            for word in self.words.findall(piece):
-                ids += self.merge("".join([self.letters[b] for b in word.encode()]))
-        return ids
+            ids += [self.merged[word] for word in self.words.findall(piece)]
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; null and empty texts have none."""
-        chunks, known = (text or "").replace("\n", " ").split(" "), self.chunks
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        for chunk in {c for c in chunks if c not in known}:
-            known[chunk] = np.array(self._chunk(chunk), dtype="<i4").tobytes()
-        return np.frombuffer(b"".join([known[c] for c in chunks]), dtype="<i4")
+        chunks = (text or "").replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), dtype="<i4")
 
 
 def worker_wide(name: str, tokenizer_json: str, make: Callable):
@@ -134,7 +168,7 @@ def _tokens(tokenizer_json: str) -> pa.Array:
 
 
 def encode(tokenizer_json: str) -> Column:
-    """Function of a text column: its ids, as an array."""
+    """Function of a text column: its ids, as an array; none for null and empty texts, all of very long ones."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         merger = worker_wide("merger", tokenizer_json, WordPieceMerger)

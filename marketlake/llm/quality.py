@@ -4,7 +4,9 @@ Every document gives two histograms: of character classes, and of a language's m
 words with all other words as one class.  The mean histograms of the documents in each
 language are the references, and the common words are those with the greatest mean share.
 A document is compared with one language at a time.  It is rejected if its two Jensen-Shannon
-distances even from the nearest language are too great together.  Histograms of few words
+distances even from the nearest language are too great together.  Documents in a language
+with too few documents for a reference have no words to be compared by: their character
+classes alone decide, with small letters of any script as one class.  Histograms of few words
 scatter, so short documents may lie farther off, and very short ones are left alone by that
 rule.
 """
@@ -37,6 +39,8 @@ MIN_DOCUMENTS = 50          # that make a reference; fewer may all be odd themse
 MIN_WORDS = 50              # below this, histograms are too coarse to judge by
 MAX_DISTANCE = 0.34         # of both histograms together, in a text of any length,
 SAMPLING_ERROR = 1.0        # and this much more, divided by the square root of its words
+MAX_CLASS_DISTANCE = 0.25   # of the character classes, where the document's language has no reference,
+CLASS_SAMPLING_ERROR = 0.3  # and this much more, divided likewise
 HELD_WORDS = 200_000        # distinct words that a task sums up before it hands them on
 
 
@@ -52,6 +56,7 @@ def _character_classes() -> np.ndarray:
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 DISTANCES = ["class_distance", "word_distance"]
+SCRIPT_FREE = "script_free_distance"        # of the classes, from whatever language is nearest by them
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -85,6 +90,7 @@ def character_classes(text: bytes, class_of: np.ndarray) -> np.ndarray:
 class Reference(NamedTuple):
     """Mean histograms of a language; ``common`` ends with the share of all words not in ``words``."""
 
+    lang: str
     words: list[bytes]
     classes: np.ndarray
     common: np.ndarray
@@ -137,13 +143,13 @@ def references(documents: DataFrame) -> list[Reference]:
     for lang in sorted(classes):
         common = sorted(words[lang])[:COMMON_WORDS]
         known = [-share for share, _ in common]
-        out.append(Reference([w for _, w in common], classes[lang], np.array([*known, max(0.0, 1 - sum(known))])))
+        out.append(Reference(lang, [w for _, w in common], classes[lang], np.array([*known, max(0.0, 1 - sum(known))])))
     return out
 
 
 def measure(languages: list[Reference]) -> Column:
     """Function of a text column: ``STATISTICS`` and both distances from the nearest of ``languages``."""
-    fields = [StructField(c, LongType()) for c in STATISTICS] + [StructField(c, DoubleType()) for c in DISTANCES]
+    fields = [StructField(c, LongType()) for c in STATISTICS] + [StructField(c, DoubleType()) for c in (*DISTANCES, SCRIPT_FREE)]
 
     @F.arrow_udf(StructType(fields))
     def statistics(texts: pa.Array) -> pa.Array:
@@ -168,11 +174,19 @@ def measure(languages: list[Reference]) -> Column:
             others = numbers[:, :1] - own.sum(axis=1, keepdims=True)
             far = np.stack([distance(classes, language.classes), distance(np.hstack([own, others]), language.common)])
             nearest = far if i == 0 else np.where(far.sum(axis=0) < nearest.sum(axis=0), far, nearest)
-        return pa.StructArray.from_arrays([pa.array(c) for c in (*numbers.T, *nearest)], [*STATISTICS, *DISTANCES])
+        free = [distance(script_free(classes), script_free(language.classes[None, :])[0]) for language in languages]
+        least = np.min([*free, np.full(len(texts), 1.0 if free else 0.0)], axis=0)
+        return pa.StructArray.from_arrays(
+            [pa.array(c) for c in (*numbers.T, *nearest, least)], [*STATISTICS, *DISTANCES, SCRIPT_FREE])
 
     return statistics.asNondeterministic()  # else Spark may measure once for each use of the column
 
 
+def script_free(classes: np.ndarray) -> np.ndarray:
+    """Rows of character classes in which letters beyond ASCII count as small ones."""
+    return np.hstack([classes[:, :1] + classes[:, 2:3], classes[:, 1:2], classes[:, 3:]])
+
+
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of ``counts`` from ``reference``."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -187,18 +201,22 @@ def judge(documents: DataFrame) -> DataFrame:
     """``documents`` without ``text``, with ``STATISTICS``, two distances and two verdicts.
 
     ``base_failed``: under 50 words, or over half of them in repeated windows of three.
-    ``kept``: not that, and near enough to one language's references.  A null text counts as
-    empty and fails; where no language has enough documents, nothing is rejected by distance.
-    A document's own ``lang`` does not decide which language it is compared with.  Columns
-    with the names of results are replaced.
+    ``kept``: not that, and near enough to one language's references.  Which language is
+    nearest does not depend on ``lang``; but where ``lang`` names a language without a
+    reference, its words tell nothing, and only texts of unusual characters are rejected.  A
+    null text counts as empty and fails; without any reference nothing is rejected by distance.
+    Columns with the names of results are replaced.
     """
     results = [*STATISTICS, "base_failed", *DISTANCES, "kept"]
-    others = [c for c in documents.columns if c not in (*results, "text", "_measured")]
-    measured = documents.select(*others, measure(references(documents))("text").alias("_measured")).select(*others, "_measured.*")
-    far = F.col("class_distance") + F.col("word_distance")
-    odd = (F.col("n_words") >= MIN_WORDS) & (far > MAX_DISTANCE + SAMPLING_ERROR / F.sqrt("n_words"))
+    others = [c for c in documents.columns if c not in (*results, "text")]
+    languages = references(documents)
+    whole = documents.select(F.struct(*others).alias("row"), measure(languages)("text").alias("m")).select("row", "m.*")
+    known = F.coalesce(F.col("row.lang").isin([r.lang for r in languages]), F.lit(True))
+    far = F.col("class_distance") + F.col("word_distance") > MAX_DISTANCE + SAMPLING_ERROR / F.sqrt("n_words")
+    strange = F.col(SCRIPT_FREE) > MAX_CLASS_DISTANCE + CLASS_SAMPLING_ERROR / F.sqrt("n_words")
+    odd = (F.col("n_words") >= MIN_WORDS) & F.when(known, far).otherwise(strange)
     failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
-    return measured.select(*others, *STATISTICS, failed.alias("base_failed"), *DISTANCES, (~failed & ~odd).alias("kept"))
+    return whole.select("row.*", *STATISTICS, failed.alias("base_failed"), *DISTANCES, (~failed & ~odd).alias("kept"))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from marketlake.llm import (
     bpe, components, exact_dedup, language_id, packing, quality, sharding, simhash, suffix_lm, token_files, url_filter,
 )
-from marketlake.llm.tokens import TextEncoder, read_file, tokenizer_path
+from marketlake.llm.tokens import TextEncoder, make_encoder, read_file, tokenizer_path
 
 WORDS = "the of and house river stone light walk green seven Über café naïve don't <|endoftext|> 42 x".split()
 
@@ -38,10 +38,11 @@ def none(documents):
     return documents.limit(0)
 
 
+@pytest.mark.parametrize("make", [TextEncoder, make_encoder])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_text_encoder_gives_the_tokenizers_ids(name):
+def test_text_encoder_gives_the_tokenizers_ids(name, make):
     spec = read_file(tokenizer_path(name))
-    encoder, library = TextEncoder(spec), Tokenizer.from_str(spec)
+    encoder, library = make(spec), Tokenizer.from_str(spec)
     pieces = [*"abDEé ßÀÿ.,!?;:$&#'s\n\t 1²µªº×İΣσ\x1c\xa0", "<|endoftext|>", "'ll", " the", " Word", "e.\nThe"]
     rng = random.Random(3)
     for text in ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(3000)]:
@@ -49,6 +50,12 @@ def test_text_encoder_gives_the_tokenizers_ids(name):
         assert got == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_white_space_is_encoded_too():
+    spec = read_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder, text = make_encoder(spec), " " * 2_000_000 + "end"
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == Tokenizer.from_str(spec).encode(text).ids
+
+
 def test_bpe_encodes_and_decodes_as_the_library(documents):
     spec = read_file(tokenizer_path("word_bpe_49k.json"))
     library = Tokenizer.from_str(spec)
@@ -254,7 +261,25 @@ def test_text_without_common_words_is_odd_beside_any_language(spark):
 
     rows = [("en", prose("the of and to in a is that for it"), True) for _ in range(60)]
     rows += [("it", prose("di che il per un sono mi ho si lo"), True) for _ in range(60)]
-    rows += [(lang, " ".join(rare() for _ in range(300)), False) for lang in ("en", "it", "seldom", None)]
+    rows += [(lang, " ".join(rare() for _ in range(300)), False) for lang in ("en", "it", None)]
+    # The words of a language with one document could be its common ones.
+    rows += [("seldom", " ".join(rare() for _ in range(300)), True)]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, fine boolean")
+    assert quality.judge(frame).filter("kept != fine").count() == 0
+
+
+def test_small_languages_stay_and_their_junk_goes(spark):
+    rng = random.Random(5)
+
+    def prose(letters, common):     # made-up text in an invented language
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(150)] + rng.choices(common.split(), k=150)
+        return " ".join(rng.sample(words, 300)).capitalize() + "."
+
+    rows = [("en", prose("abdeghilmnorstu", "the of and to in a is that for it"), True) for _ in range(500)]
+    rows += [("xx", prose("aeikopöüßt", "üt kö pa toi eka"), True) for _ in range(45)]
+    rows += [("yy", prose("абвгдежзик", "да не би за"), True) for _ in range(3)]
+    junk = [" ".join(w + "$%&" for w in rows[500][1].split()), rows[501][1].upper().replace(" ", "!! ")]
+    rows += [("xx", text, False) for text in junk]
     frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, fine boolean")
     assert quality.judge(frame).filter("kept != fine").count() == 0
 

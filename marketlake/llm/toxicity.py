@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -106,18 +107,21 @@ def _swaps(words: set[bytes], following: dict[bytes, bytes]) -> tuple[list[int],
 class Model:
     """Weights of the features, and the score of a text without any."""
 
-    def __init__(self, words: list[set[bytes]], toxic: np.ndarray, terms: tuple[str, ...] = IDENTITY_TERMS,
+    def __init__(self, words: Iterable[set[bytes]], toxic: np.ndarray, terms: tuple[str, ...] = IDENTITY_TERMS,
                  fairness: float = FAIRNESS, steps: int = 200):
         self.weights: dict[int, float] = {}
         self.bias = -np.inf             # nothing is toxic as long as no example tells what is
         if not 0 < toxic.sum() < len(toxic):
             return
-        rows = [np.array([f for w in text for f in features(w)], dtype=np.uint32) for text in words]
-        known, clearness = _clearness(rows, toxic)
-        x = _matrix(rows, known)
         lines = [line.encode().split() for line in terms]
         following = {a: b for line in lines for a, b in zip(line, line[1:] + line[:1], strict=True)}
-        swapped = [_swaps(text, following) for text in words if not text.isdisjoint(following)]
+        rows, swapped = [], []
+        for text in words:
+            rows.append(np.array([f for w in text for f in features(w)], dtype=np.uint32))
+            if not text.isdisjoint(following):
+                swapped.append(_swaps(text, following))
+        known, clearness = _clearness(rows, toxic)
+        x = _matrix(rows, known)
         change = _matrix([s[0] for s in swapped], known, [s[1] for s in swapped])
         penalty = np.r_[np.where(clearness > CLEAR, STRENGTH, DOUBT), 0]
         share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
@@ -162,7 +166,7 @@ class _Scorer(dict):
         return float(np.exp(-np.logaddexp(0, -total)))
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_label: int = 3000, terms: tuple[str, ...] = IDENTITY_TERMS) -> Model:
+def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000, terms: tuple[str, ...] = IDENTITY_TERMS) -> Model:
     """Learn from the texts of ``documents`` whose ``doc_id`` has a label (``toxic``, 0 or 1) in ``labels``.
 
     At most ``per_label`` rows of each label, chosen by a hash of doc_id, are brought to the
@@ -180,7 +184,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 3000, terms: t
 
     rows = sample.select("text", F.col("toxic").cast("int")).mapInArrow(reduce, "words binary, toxic int").collect()
     rows.sort()         # so that the same rows teach the same, in whatever order they come
-    return Model([set(bytes(r["words"]).split()) for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64), terms)
+    return Model((set(bytes(r["words"]).split()) for r in rows), np.array([r["toxic"] for r in rows], dtype=np.int64), terms)
 
 
 def score(model: Model) -> Column:

@@ -28,7 +28,7 @@ def test_validation_filters_are_pushed(spark, sf_small):
 
 
 def test_avro_decoding_runs_in_arrow_batches(spark, sf_small):
-    plan = _plan(messages.unified_bronze_ticks(spark, sf_small))
+    plan = _plan(messages.ingest_counts(spark, sf_small))
     assert "MapInArrow" in plan
 
 

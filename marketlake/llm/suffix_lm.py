@@ -1,164 +1,148 @@
-"""Score documents with a probabilistic suffix tree, beside their words' plain frequencies.
-
-The model reads a text letter by letter (bytes of its lower-case words, a blank after each,
-a line feed at the end).  The next letter depends on the longest context the tree
-knows.  A context is kept if it is frequent enough and its next letters diverge from those
-of the context one letter shorter; its distribution is smoothed with that shorter one's.
-The share a context must have bounds the tree, whatever the size of the corpus.  A word's
-probability is that of its letters, smoothed with the word's own frequency.
-
-Word counts have no such bound.  Documents are dealt into parts; each part asks once for
-the corpus' count of each of its words.
+"""Score documents with a probabilistic suffix tree over words.
+
+The next word depends on the longest context, of up to ``DEPTH`` words before it, that the
+tree retains.  A context is retained if its next words diverge from those of the context
+one word shorter: its own occurrences, each predicted from all others, must be likelier
+with it than without.  That test has no share of the corpus in it, so more text gives
+more contexts.  Each distribution is smoothed with the next shorter one's, down to the
+words' plain frequencies.
+
+No task and no message to the driver holds the whole tree.  Documents are dealt into parts;
+each part asks once for the corpus' count of each of its word sequences, then for the worth
+of their contexts.  Sequences travel packed, one row for each part and range of hashes that
+meet, so there are never more rows than sequences.  Words are counted exactly; longer
+sequences are known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import save
 
-DEPTH = 4                   # letters of the longest context
-LEAST_SHARE = 2e-5          # of all letters; at most DEPTH / LEAST_SHARE contexts can have it
-LEAST_DIVERGENCE = 2e-7     # bits per letter of the corpus that a context must be worth
-PRIOR = 20.0                # letters that the shorter context's distribution counts for
-PART_BYTES = 24 << 20       # text scored in one task
-END = b"\n"                 # no word holds it, so it also stands for the end among the words
-OWN_FREQUENCY = 0.9         # weight of a word's frequency, where unseen words count as one, beside its spelling
-LANE = 256                  # letters read one after another; longer texts are cut into lanes
-
-
-def letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' letters, each text led by ``DEPTH`` ends, and where each text's lead begins."""
-    parts = [END * DEPTH + b" ".join([*t.lower().split(), END]) for t in texts]
-    return np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([0, *map(len, parts)])
-
-
-def _context_counts(batches):
-    """Count every run of ``DEPTH`` + 1 letters of the training texts."""
-    runs, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        texts = [t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()]
-        step = max(1, len(texts) * (4 << 20) // (sum(map(len, texts)) + 1))     # about 4 MB at a time
-        for i in range(0, len(texts), step):
-            flat, starts = letters(texts[i:i + step])
-            lead = np.zeros(len(flat), dtype=bool)
-            lead[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = True
-            run = np.zeros(len(flat) - DEPTH, dtype=np.uint64)
-            for back in range(DEPTH + 1):
-                run |= flat[DEPTH - back:len(flat) - back].astype(np.uint64) << np.uint64(8 * back)
-            new, n = np.unique(run[~lead[DEPTH:]], return_counts=True)
-            runs, where = np.unique(np.concatenate([runs, new]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, n]), minlength=len(runs)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64)), pa.array(counts)], ["run", "n"])
-
-
-class SuffixTree:
-    """An automaton over letters: ``after[state, letter]`` and ``log10[state, letter]``.
-
-    ``counts[d]`` maps each frequent context of ``d`` letters to how often each letter
-    follows it.
+DEPTH = 2                   # words of the longest context
+SPREAD, GROWTH = 1.0, 0.7   # after n occurrences the shorter context counts for SPREAD * n ** GROWTH more
+PART_BYTES = 24 << 20       # text handled in one task
+START, END = b"\r", b"\n"   # white space, so no word equals them
+MIX = np.uint64(0x9E3779B97F4A7C15)     # odd, so that multiplying loses nothing
+
+ASKED = "level int, bucket int, part int, keys binary, amounts binary"
+ANSWERS = "level int, bucket int, part int, totals binary, tokens long, words long"
+SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+          "base_score double, score double")
+
+
+class Part:
+    """The texts of one part as numbers.
+
+    ``keys[d]`` are the hashes of its distinct sequences of ``d`` + 1 words, in an order that
+    depends on nothing but the set of texts; ``at[d]`` says for each position which of them
+    ends there.  ``DEPTH`` + 1 starts lead each text, so that its first words have contexts.
     """
 
-    def __init__(self, counts: list[dict[bytes, dict[int, int]]]):
-        root = counts[0].get(b"", {})
-        total = sum(root.values())
-        alphabet = sorted(root)
-        self.column = np.full(256, len(alphabet))           # the last column is any letter never seen
-        self.column[alphabet] = np.arange(len(alphabet))
-        width = len(alphabet) + 1
-        unseen = 257 - width
-        base = np.array([root[a] for a in alphabet] + [0.0]) + 0.5
-        base /= base.sum() + 0.5 * (unseen - 1)             # the last column is the chance of each unseen letter
-        states, chances, known = {b"": 0}, [base], {b""}
-        for contexts in counts[1:]:
-            for context, following in sorted(contexts.items()):
-                if context[1:] not in states:
-                    continue
-                shorter, n = chances[states[context[1:]]], sum(following.values())
-                seen = np.zeros(width)
-                seen[self.column[list(following)]] = list(following.values())
-                share = seen / n
-                diverged = float((share[share > 0] * np.log2(share[share > 0] / shorter[share > 0])).sum())
-                if n * diverged >= LEAST_DIVERGENCE * total:
-                    known.add(context)
-                states[context] = len(chances)
-                chances.append((seen + PRIOR * shorter) / (n + PRIOR))
-        # The automaton also passes through every start and every end of a kept context.
-        passed = {c[a:b] for c in known for a in range(len(c) + 1) for b in range(a, len(c) + 1)} & set(states)
-        order = sorted(passed, key=lambda c: (len(c), c))
-        number = {c: i for i, c in enumerate(order)}
-        self.after = np.zeros((len(order), width), dtype=np.int32)
-        self.log10 = np.zeros((len(order), width), dtype=np.float32)
-        longer: dict[bytes, list[bytes]] = {}
-        for c in order[1:]:
-            longer.setdefault(c[:-1], []).append(c)
-        for c in order:
-            i, shorter = number[c], number.get(c[1:], 0)
-            if c:
-                self.after[i] = self.after[shorter]
-            self.log10[i] = np.log10(chances[states[c]]) if c in known else self.log10[shorter]
-            for longest in longer.get(c, []):
-                self.after[i, self.column[longest[-1]]] = number[longest]
-
-    def spell(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of every token's letters, text after text.
-
-        Texts are cut into lanes, which are read side by side.  A lane first reads the
-        ``DEPTH`` letters before it; they alone decide the state it begins in.
+    def __init__(self, texts: pa.Table, buckets: int):
+        self.buckets = buckets
+        place = {START: 0, END: 1}
+        lead, found = [0] * (DEPTH + 1), []
+        for text in texts.column("text"):
+            words = (text.as_py() or "").encode().lower().split()
+            found.append(np.array([*lead, *[place.setdefault(w, len(place)) for w in words], 1], dtype=np.int32))
+        names = sorted(place)
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in names], dtype=np.uint64)
+        order = np.argsort(self.bucket(hashes), kind="stable")
+        self.words, hashes = [names[i] for i in order], hashes[order]
+        rank = np.empty(len(place), dtype=np.int32)
+        rank[[place[w] for w in self.words]] = np.arange(len(place))
+        lengths = np.array([len(f) for f in found])
+        starts = np.cumsum(lengths) - lengths
+        flat = rank[np.concatenate(found)]
+        counted = np.ones(len(flat), dtype=bool)
+        counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+        self.sizes = lengths - DEPTH - 1
+        self.keys, self.at = [hashes], [flat]
+        last = sequence = hashes[flat]
+        for _ in range(DEPTH):
+            sequence = np.roll(sequence, 1) * MIX ^ last
+            keys, at = np.unique(sequence[counted], return_inverse=True)
+            self.keys.append(keys)
+            self.at.append(np.zeros(len(flat), dtype=np.int32))
+            self.at[-1][counted] = at
+        taught = np.repeat(~texts.column("held_out").to_numpy().astype(bool), lengths)
+        self.counted = np.flatnonzero(counted & taught)
+        counted[starts + DEPTH] = False
+        self.tokens = np.flatnonzero(counted)
+        self.taught = np.flatnonzero(counted & taught)
+
+    def bucket(self, keys: np.ndarray) -> np.ndarray:
+        """Which of equal ranges of hashes each key lies in."""
+        return ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+
+    def ask(self, part: int, level: int, keys: np.ndarray, amounts: np.ndarray) -> list[dict]:
+        """Rows that ask for the sum of all parts' ``amounts`` of each key; level 0 names words in full."""
+        buckets, first = np.unique(self.bucket(keys), return_index=True)
+        edges = [*first, len(keys)]
+        return [{
+            "level": level, "bucket": int(bucket), "part": part, "amounts": amounts[a:b].astype(np.int64).tobytes(),
+            "keys": b" ".join(self.words[a:b]) if level == 0 else _pack(keys[a:b]),
+        } for bucket, a, b in zip(buckets, edges, edges[1:], strict=False)]
+
+    def frequency(self, at: np.ndarray, totals: list[np.ndarray], tokens: int, words: int) -> np.ndarray:
+        """The chance of the word at each position of ``at`` by its plain frequency."""
+        return (totals[0][self.at[0][at]] + 0.1) / (tokens + 0.1 * (words + 1))
+
+    def chance(self, at: np.ndarray, length: int, totals: list[np.ndarray], shorter: np.ndarray, own: int = 0) -> np.ndarray:
+        """The chance of the word at each position after the ``length`` words before it.
+
+        ``shorter`` is its chance after one word less; ``own`` occurrences, those at the
+        positions themselves, are left out of the counts.
         """
-        if not texts:
-            return np.zeros(0)
-        flat, starts = letters(texts)
-        first = np.r_[False, flat[:-1] == ord(" ")]
-        first[starts[:-1] + DEPTH] = True
-        flat, logs = self.column[flat], np.zeros(len(flat))
-        sizes = np.diff(starts) - DEPTH
-        lanes = -(-sizes // LANE)
-        text = np.repeat(np.arange(len(texts)), lanes)
-        nth = np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
-        begin = starts[text] + nth * LANE
-        length = np.minimum(LANE, sizes[text] - nth * LANE)
-        order = np.argsort(-length, kind="stable")
-        begin, length = begin[order], length[order]
-        state = np.zeros(len(begin), dtype=np.int32)
-        active = np.searchsorted(-length, -np.arange(LANE + 1), side="left")
-        for step in range(DEPTH + LANE):
-            n = len(begin) if step < DEPTH else active[step - DEPTH]
-            if not n:
-                break
-            letter = flat[begin[:n] + step]
-            if step >= DEPTH:
-                logs[begin[:n] + step] = self.log10[state[:n], letter]
-            state[:n] = self.after[state[:n], letter]
-        return np.add.reduceat(logs, np.flatnonzero(first))
-
-
-def learn(training: DataFrame) -> SuffixTree:
-    """The suffix tree of all texts in ``training``; null texts count as empty."""
-    runs = training.select("text").mapInArrow(_context_counts, "run long, n long")
-    runs = save(runs.groupBy("run").agg(F.sum("n").alias("n")), "letter-runs")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    counts: list[dict] = []
-    for depth in range(DEPTH + 1):
-        run = F.col("run").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        each = runs.groupBy(run.alias("run")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("run", 8)
-        frequent = each.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).filter(
-            F.col("all") >= LEAST_SHARE * total).select("context")
-        rows = each.withColumn("context", context).join(frequent, "context", "left_semi").select("run", "n").toArrow()
-        contexts: dict[bytes, dict[int, int]] = {}
-        for r, n in zip(rows.column("run").to_pylist(), rows.column("n").to_pylist(), strict=True):
-            spelled = r.to_bytes(depth + 1, "big")
-            contexts.setdefault(spelled[:-1], {})[spelled[-1]] = n
-        counts.append(contexts)
-    return SuffixTree(counts)
+        before = totals[length - 1][self.at[length - 1][at - 1]] - own
+        prior = SPREAD * np.maximum(before, 1) ** GROWTH
+        return (totals[length][self.at[length][at]] - own + prior * shorter) / (before + prior)
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys with their first bytes together, which compress well."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answer all parts that ask about one range of hashes: the total of each key, in the order asked."""
+    tokens = words = 0
+    if asked.column("level")[0].as_py() == 0:
+        place: dict[bytes, int] = {START: 0}
+        index = np.array([place.setdefault(w, len(place)) for row in asked.column("keys") for w in row.as_py().split(b" ")])
+    else:
+        _, index = np.unique(np.concatenate([_unpack(row.as_py()) for row in asked.column("keys")]), return_inverse=True)
+    amounts = [np.frombuffer(row.as_py(), dtype=np.int64) for row in asked.column("amounts")]
+    sums = np.bincount(index, np.concatenate(amounts)).astype(np.int64)
+    if asked.column("level")[0].as_py() == 0:
+        tokens, words = int(sums[1:].sum()), int((sums[1:] > 0).sum())
+    totals = np.split(sums[index], np.cumsum([len(a) for a in amounts])[:-1])
+    once = np.arange(len(asked)) == 0       # the range's own sums stand in one of its rows
+    return asked.select(["level", "bucket", "part"]).append_column(
+        "totals", pa.array([t.tobytes() for t in totals], pa.binary())).append_column(
+        "tokens", pa.array(once * tokens)).append_column("words", pa.array(once * words))
+
+
+def _totals(answers: pa.Table, levels: range) -> list[np.ndarray]:
+    """The answers to one part, level by level, in the order of its keys."""
+    answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
+    level = answers.column("level").to_numpy()
+    edges = np.searchsorted(level, [*levels, levels.stop])
+    return [np.frombuffer(b"".join(answers.column("totals")[a:b].to_pylist()), dtype=np.int64)
+            for a, b in zip(edges, edges[1:], strict=False)]
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -171,51 +155,59 @@ def score(documents: DataFrame) -> DataFrame:
     log10 of a probability.  Rows that repeat are all scored.
     """
     documents = documents.select("doc_id", "text", "held_out")
-    tree = learn(documents.filter(~F.col("held_out")))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = F.pmod(F.xxhash64("doc_id"), F.lit(size // PART_BYTES + 1)).cast("int")
-    dealt = documents.select(parts.alias("part"), "doc_id", "text", "held_out")
-
-    def words(table: pa.Table) -> pa.Table:
-        counts: Counter = Counter()
-        held_out = table.column("held_out").to_pylist()
-        for chunk, skip in zip(table.column("text"), held_out, strict=True):
-            found = (chunk.as_py() or "").encode().lower().split() + [END]
-            counts.update(dict.fromkeys(found, 0) if skip else found)
+    parts = size // PART_BYTES + 1
+    dealt = documents.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text", "held_out")
+    counts, gains = range(DEPTH + 1), range(DEPTH + 1, 2 * DEPTH + 1)
+    asked = pa.schema([("level", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()),
+                       ("keys", pa.binary()), ("amounts", pa.binary())])
+
+    def count(texts: pa.Table) -> pa.Table:
+        part, number = Part(texts, parts), texts.column("part")[0].as_py()
+        return pa.Table.from_pylist([row for level in counts for row in part.ask(
+            number, level, part.keys[level],
+            np.bincount(part.at[level][part.counted], minlength=len(part.keys[level])))], schema=asked)
+
+    counted = save(dealt.groupBy("part").applyInArrow(count, ASKED).groupBy("level", "bucket").applyInArrow(
+        _add_up, ANSWERS), "sequence-counts")
+    sums = counted.agg(F.sum("tokens"), F.sum("words")).first()
+    tokens, words = sums[0] or 0, sums[1] or 0
+
+    def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part, number, rows = Part(texts, parts), texts.column("part")[0].as_py(), []
+        totals = _totals(answers, counts)
+        shorter = part.frequency(part.taught, totals, tokens, words)
+        for length in range(1, DEPTH + 1):
+            chance = part.chance(part.taught, length, totals, shorter, own=1)
+            worth = np.rint(1000 * np.log2(chance / shorter))       # whole numbers add up alike in any order
+            again = totals[length - 1] >= 2
+            worth = np.bincount(part.at[length - 1][part.taught - 1], worth, minlength=len(again))
+            rows += part.ask(number, DEPTH + length, part.keys[length - 1][again], worth[again])
+            shorter = chance
+        return pa.Table.from_pylist(rows, schema=asked)
+
+    weighed = save(dealt.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(weigh, ASKED).groupBy(
+        "level", "bucket").applyInArrow(_add_up, ANSWERS), "context-gains")
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part = Part(texts, parts)
+        totals, worth = _totals(answers, counts), _totals(answers, gains)
+        chance = base = part.frequency(part.tokens, totals, tokens, words)
+        for length in range(1, DEPTH + 1):
+            retained = totals[length - 1] >= 2
+            retained[retained] = worth[length - 1] > 0
+            after = part.chance(part.tokens, length, totals, chance)
+            chance = np.where(retained[part.at[length - 1][part.tokens - 1]], after, chance)
+        known = totals[0][part.at[0][part.tokens]] > 0
+        first = np.cumsum(part.sizes) - part.sizes
         return pa.table({
-            "part": pa.array([table.column("part")[0].as_py()] * len(counts), pa.int32()),
-            "word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
-
-    asked = dealt.groupBy("part").applyInArrow(words, "part int, word binary, n long")
-    everywhere = Window.partitionBy("word")
-    known = save(asked.select(
-        "part", "word", F.sum("n").over(everywhere).alias("n"), (F.min("part").over(everywhere) == F.col("part")).alias("first")),
-        "word-counts")
-    sums = known.filter("first and n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
-    tokens, distinct = sums[0] or 0, sums[1]
-    rest = float(np.log10(tokens + 0.1 * (distinct + 1)))
-
-    def scored(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(counts.column("word").to_pylist())}
-        n = counts.column("n").to_numpy()
-        columns = []
-        for batch in texts.select(["text"]).to_batches(max_chunksize=1000):
-            found = [(t or "").encode() for t in batch.column(0).to_pylist()]
-            tokens_of = [[place[w] for w in t.lower().split()] + [place[END]] for t in found]
-            sizes = np.array(list(map(len, tokens_of)))
-            count = n[np.concatenate(tokens_of)]
-            own = np.log10(count + 0.1) - rest
-            both = OWN_FREQUENCY * 10.0 ** own + (1 - OWN_FREQUENCY) * 10.0 ** tree.spell(found)
-            logs = [count > 0, own, np.log10(both)]
-            columns.append([sizes, *(np.add.reduceat(x.astype(np.float64), np.cumsum(sizes) - sizes) for x in logs)])
-        out = dict(zip(("n_tokens", "n_known", "base_score", "score"), map(np.concatenate, zip(*columns, strict=True)), strict=True))
-        out["n_known"] = out["n_known"].astype(np.int64)
-        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), **out,
-                         "train_tokens": np.full(len(texts), tokens)}).select([c.split()[0] for c in SCORES.split(", ")])
-
-    return dealt.groupBy("part").cogroup(known.select("part", "word", "n").groupBy("part")).applyInArrow(scored, SCORES)
+            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": part.sizes,
+            "n_known": np.add.reduceat(known.astype(np.int64), first), "train_tokens": np.full(len(texts), tokens),
+            "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(chance), first)})
+
+    answers = counted.unionByName(weighed)
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scored, SCORES)
 
 
-SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-          "base_score double, score double")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

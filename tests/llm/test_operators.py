@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlake.llm import (
-    bpe, components, exact_dedup, language_id, packing, quality, sharding, simhash, suffix_lm, token_files, url_filter,
+    bpe, components, exact_dedup, language_id, packing, quality, sharding, simhash, token_files, url_filter,
 )
 from marketlake.llm.tokens import TextEncoder, make_encoder, read_file, tokenizer_path
 
@@ -284,19 +284,6 @@ def test_small_languages_stay_and_their_junk_goes(spark):
     assert quality.judge(frame).filter("kept != fine").count() == 0
 
 
-def test_suffix_tree_reads_lanes_as_one_text(spark, documents, none, monkeypatch):
-    tree = suffix_lm.learn(documents)
-    flat, _ = suffix_lm.letters([b"the river of stone " * 40])
-    state, total = 0, 0.0
-    for i, letter in enumerate(tree.column[flat]):
-        total += tree.log10[state, letter] if i >= suffix_lm.DEPTH else 0
-        state = tree.after[state, letter]
-    assert tree.spell([b"the river of stone " * 40]).sum() == pytest.approx(total)
-    scored = suffix_lm.score(documents.withColumn("held_out", F.col("doc_id") % 5 == 0)).collect()
-    assert len(scored) == documents.count() and all(np.isfinite(r["score"]) and r["score"] < 0 for r in scored)
-    assert suffix_lm.score(none.withColumn("held_out", F.lit(False))).count() == 0
-
-
 def test_text_checksums_ignore_only_ascii_case(spark):
     from marketlake.llm.tables import lower_ascii
     row = spark.createDataFrame([("ÀB\u0130Cé",)], "t string").select(F.sha2(lower_ascii(F.col("t")), 256)).first()

@@ -7,19 +7,22 @@ with it than without.  That test has no share of the corpus in it, so more text
 more contexts.  Each distribution is smoothed with the next shorter one's, down to the
 words' plain frequencies.
 
-No task and no message to the driver holds the whole tree.  Documents are dealt into parts;
-each part asks once for the corpus' count of each of its word sequences, then for the worth
-of their contexts.  Sequences travel packed, one row for each part and range of hashes that
-meet, so there are never more rows than sequences.  Words are counted exactly; longer
-sequences are known by a 64-bit hash.
+No task and no message to the driver holds the whole tree.  Documents are dealt into parts
+and their words numbered once.  Word by word longer, each part then asks for the corpus' count
+of its own sequences, only of those whose context repeats, and for the worth of the contexts.
+Sequences travel packed, one row for each part and range of hashes that meet, so there are
+never more rows than sequences.  Words are counted exactly; longer sequences are known by a
+64-bit hash.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -29,92 +32,152 @@ from marketlake.llm.tables import save
 
 DEPTH = 2                   # words of the longest context
 SPREAD, GROWTH = 1.0, 0.7   # after n occurrences the shorter context counts for SPREAD * n ** GROWTH more
-PART_BYTES = 24 << 20       # text handled in one task
+PART_BYTES = 12 << 20       # text handled in one task
 START, END = b"\r", b"\n"   # white space, so no word equals them
 MIX = np.uint64(0x9E3779B97F4A7C15)     # odd, so that multiplying loses nothing
 
+NUMBERED = "part int, words binary, ids binary, lengths array<int>, doc_id array<long>, held_out array<boolean>"
 ASKED = "level int, bucket int, part int, keys binary, amounts binary"
+NUMBERED_ARROW = pa.schema([
+    ("part", pa.int32()), ("words", pa.binary()), ("ids", pa.binary()), ("lengths", pa.list_(pa.int32())),
+    ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
+ASKED_ARROW = pa.schema([
+    ("level", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("amounts", pa.binary())])
 ANSWERS = "level int, bucket int, part int, totals binary, tokens long, words long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 
 
+def _number(texts: pa.Table) -> pa.Table:
+    """One row for all texts of a part: its distinct words in order, and every text as their numbers.
+
+    ``DEPTH`` + 1 starts lead each text, so that its first words have contexts.
+    """
+    place: defaultdict[bytes, int] = defaultdict()
+    place.default_factory = place.__len__
+    lead, found = [START] * (DEPTH + 1), []
+    for text in texts.column("text"):
+        words = [*lead, *(text.as_py() or "").encode().lower().split(), END]
+        found.append(np.array(list(map(place.__getitem__, words)), dtype=np.int32))
+    words = sorted(place)
+    rank = np.empty(len(words), dtype=np.int32)
+    rank[[place[w] for w in words]] = np.arange(len(words))
+    return pa.Table.from_pylist([{
+        "part": texts.column("part")[0].as_py(), "words": b" ".join(words), "ids": rank[np.concatenate(found)].tobytes(),
+        "lengths": list(map(len, found)), "doc_id": texts.column("doc_id").to_pylist(),
+        "held_out": texts.column("held_out").to_pylist()}], schema=NUMBERED_ARROW)
+
+
 class Part:
-    """The texts of one part as numbers.
+    """One part's texts with what the corpus answered about their sequences of up to ``length`` + 1 words.
 
-    ``keys[d]`` are the hashes of its distinct sequences of ``d`` + 1 words, in an order that
-    depends on nothing but the set of texts; ``at[d]`` says for each position which of them
-    ends there.  ``DEPTH`` + 1 starts lead each text, so that its first words have contexts.
+    ``keys[d]`` are the hashes of its distinct sequences of ``d`` + 1 words whose first ``d``
+    repeat, ``at[d]`` says which of them ends at each position, and ``totals[d]`` how often
+    each occurs in training.  ``retained[d]`` marks the contexts of ``d`` words in
+    the tree, for the lengths up to ``weighed``.
+    A position without such a sequence has the number -1, whose total is zero.
     """
 
-    def __init__(self, texts: pa.Table, buckets: int):
-        self.buckets = buckets
-        place = {START: 0, END: 1}
-        lead, found = [0] * (DEPTH + 1), []
-        for text in texts.column("text"):
-            words = (text.as_py() or "").encode().lower().split()
-            found.append(np.array([*lead, *[place.setdefault(w, len(place)) for w in words], 1], dtype=np.int32))
-        names = sorted(place)
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in names], dtype=np.uint64)
+    def __init__(self, numbered: pa.Table, buckets: int, answers: pa.Table | None = None,
+                 length: int = 0, weighed: int = 0):
+        row = numbered.select(["part", "words", "ids"]).to_pylist()[0]
+        self.number, self.buckets, self.words = row["part"], buckets, row["words"].split(b" ")
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.words], dtype=np.uint64)
         order = np.argsort(self.bucket(hashes), kind="stable")
-        self.words, hashes = [names[i] for i in order], hashes[order]
-        rank = np.empty(len(place), dtype=np.int32)
-        rank[[place[w] for w in self.words]] = np.arange(len(place))
-        lengths = np.array([len(f) for f in found])
-        starts = np.cumsum(lengths) - lengths
-        flat = rank[np.concatenate(found)]
+        self.words, rank = [self.words[i] for i in order], np.empty(len(order), dtype=np.int32)
+        rank[order] = np.arange(len(order))
+        flat = rank[np.frombuffer(row["ids"], dtype=np.int32)]
+        self.lengths = numbered.column("lengths").combine_chunks().flatten().to_numpy()
+        starts = np.cumsum(self.lengths) - self.lengths
         counted = np.ones(len(flat), dtype=bool)
         counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-        self.sizes = lengths - DEPTH - 1
-        self.keys, self.at = [hashes], [flat]
-        last = sequence = hashes[flat]
-        for _ in range(DEPTH):
-            sequence = np.roll(sequence, 1) * MIX ^ last
-            keys, at = np.unique(sequence[counted], return_inverse=True)
-            self.keys.append(keys)
-            self.at.append(np.zeros(len(flat), dtype=np.int32))
-            self.at[-1][counted] = at
-        taught = np.repeat(~texts.column("held_out").to_numpy().astype(bool), lengths)
-        self.counted = np.flatnonzero(counted & taught)
+        self.counted = np.flatnonzero(counted)          # tokens and the last start of each text
         counted[starts + DEPTH] = False
         self.tokens = np.flatnonzero(counted)
-        self.taught = np.flatnonzero(counted & taught)
+        held_out = numbered.column("held_out").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(bool)
+        self.taught = np.repeat(~held_out, self.lengths)
+        self.keys, self.at, self.totals, self.retained = [hashes[order]], [flat], [], [None]
+        self.last = self.sequence = self.keys[0][flat]
+        if answers is None:
+            return
+        self.totals.append(_answer(answers, 0))
+        for d in range(1, length + 1):
+            positions, sequences = self.longer()
+            keys, at = np.unique(sequences, return_inverse=True)
+            self.keys.append(keys)
+            self.at.append(np.full(len(flat), -1, dtype=np.int32))
+            self.at[d][positions] = at
+            self.totals.append(_answer(answers, d))
+            if weighed >= d:
+                again = self.totals[d - 1] >= 2     # never the last, which stands for no context
+                self.retained.append(np.zeros(len(again), dtype=bool))
+                self.retained[d][again] = _answer(answers, DEPTH + d)[:-1] > 0
 
     def bucket(self, keys: np.ndarray) -> np.ndarray:
         """Which of equal ranges of hashes each key lies in."""
         return ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
 
-    def ask(self, part: int, level: int, keys: np.ndarray, amounts: np.ndarray) -> list[dict]:
+    def longer(self) -> tuple[np.ndarray, np.ndarray]:
+        """Positions where the longest counted context repeats, and the sequences of one word more there."""
+        self.sequence = np.roll(self.sequence, 1) * MIX ^ self.last
+        repeats = self.totals[-1][self.at[-1][self.counted - 1]] >= 2
+        positions = self.counted[repeats]
+        return positions, self.sequence[positions]
+
+    def ask(self, level: int, keys: np.ndarray, amounts: np.ndarray) -> list[dict]:
         """Rows that ask for the sum of all parts' ``amounts`` of each key; level 0 names words in full."""
         buckets, first = np.unique(self.bucket(keys), return_index=True)
         edges = [*first, len(keys)]
         return [{
-            "level": level, "bucket": int(bucket), "part": part, "amounts": amounts[a:b].astype(np.int64).tobytes(),
-            "keys": b" ".join(self.words[a:b]) if level == 0 else _pack(keys[a:b]),
+            "level": level, "bucket": int(bucket), "part": self.number, "amounts": _pack(amounts[a:b]),
+            "keys": b" ".join(self.words[a:b]) if level == 0 else keys[a:b].tobytes(),
         } for bucket, a, b in zip(buckets, edges, edges[1:], strict=False)]
 
-    def frequency(self, at: np.ndarray, totals: list[np.ndarray], tokens: int, words: int) -> np.ndarray:
-        """The chance of the word at each position of ``at`` by its plain frequency."""
-        return (totals[0][self.at[0][at]] + 0.1) / (tokens + 0.1 * (words + 1))
-
-    def chance(self, at: np.ndarray, length: int, totals: list[np.ndarray], shorter: np.ndarray, own: int = 0) -> np.ndarray:
-        """The chance of the word at each position after the ``length`` words before it.
+    def after(self, length: int, at: np.ndarray, shorter: np.ndarray, own: int) -> np.ndarray:
+        """The chance of the word at each position of ``at`` after the ``length`` words before it.
 
-        ``shorter`` is its chance after one word less; ``own`` occurrences, those at the
-        positions themselves, are left out of the counts.
+        ``shorter`` is its chance in the tree after one word less; ``own`` occurrences, those at
+        the positions themselves, are left out of the counts.
         """
-        before = totals[length - 1][self.at[length - 1][at - 1]] - own
-        prior = SPREAD * np.maximum(before, 1) ** GROWTH
-        return (totals[length][self.at[length][at]] - own + prior * shorter) / (before + prior)
+        before = self.totals[length - 1][self.at[length - 1][at - 1]] - own
+        prior = SPREAD * before ** GROWTH
+        return (self.totals[length][self.at[length][at]] - own + prior * shorter) / (before + prior)
+
+    def chances(self, at: np.ndarray, tokens: int, words: int, length: int, own: int = 0) -> np.ndarray:
+        """The chance of the word at each position after the longest context retained, of up to ``length`` words."""
+        chance = (self.totals[0][self.at[0][at]] + 0.1) / (tokens + 0.1 * (words + 1))
+        for d in range(1, length + 1):
+            known = np.flatnonzero(self.retained[d][self.at[d - 1][at - 1]])
+            chance[known] = self.after(d, at[known], chance[known], own)
+        return chance
+
+    def worth(self, length: int, tokens: int, words: int) -> np.ndarray:
+        """For each context of ``length`` words, how much likelier it makes its own occurrences here.
+
+        Each is predicted from all others.  Thousandths of bits are whole numbers, which add
+        up alike in any order.
+        """
+        at = self.tokens[self.taught[self.tokens]]
+        at = at[self.totals[length - 1][self.at[length - 1][at - 1]] >= 2]
+        shorter = self.chances(at, tokens, words, length - 1, own=1)
+        bits = np.rint(1000 * np.log2(self.after(length, at, shorter, own=1) / shorter))
+        return np.bincount(self.at[length - 1][at - 1], bits, minlength=len(self.keys[length - 1])).astype(np.int64)
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys with their first bytes together, which compress well."""
-    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(amounts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, led by their type."""
+    narrow = amounts.astype(np.min_scalar_type(-int(np.abs(amounts).max()) - 1))
+    return narrow.dtype.char.encode() + narrow.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.frombuffer(packed, dtype=chr(packed[0]), offset=1)
+
+
+def _answer(answers: pa.Table, level: int) -> np.ndarray:
+    """The totals of one level in the order of the part's keys, and a zero for the number -1."""
+    found = answers.filter(pc.equal(answers.column("level"), level)).sort_by("bucket").column("totals")
+    return np.concatenate([*map(_unpack, found.to_pylist()), np.zeros(1, dtype=np.int64)])
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
@@ -124,27 +187,18 @@ def _add_up(asked: pa.Table) -> pa.Table:
         place: dict[bytes, int] = {START: 0}
         index = np.array([place.setdefault(w, len(place)) for row in asked.column("keys") for w in row.as_py().split(b" ")])
     else:
-        _, index = np.unique(np.concatenate([_unpack(row.as_py()) for row in asked.column("keys")]), return_inverse=True)
-    amounts = [np.frombuffer(row.as_py(), dtype=np.int64) for row in asked.column("amounts")]
+        _, index = np.unique(np.frombuffer(b"".join(asked.column("keys").to_pylist()), dtype=np.uint64), return_inverse=True)
+    amounts = [_unpack(row) for row in asked.column("amounts").to_pylist()]
     sums = np.bincount(index, np.concatenate(amounts)).astype(np.int64)
     if asked.column("level")[0].as_py() == 0:
         tokens, words = int(sums[1:].sum()), int((sums[1:] > 0).sum())
     totals = np.split(sums[index], np.cumsum([len(a) for a in amounts])[:-1])
     once = np.arange(len(asked)) == 0       # the range's own sums stand in one of its rows
     return asked.select(["level", "bucket", "part"]).append_column(
-        "totals", pa.array([t.tobytes() for t in totals], pa.binary())).append_column(
+        "totals", pa.array([_pack(t) for t in totals], pa.binary())).append_column(
         "tokens", pa.array(once * tokens)).append_column("words", pa.array(once * words))
 
 
-def _totals(answers: pa.Table, levels: range) -> list[np.ndarray]:
-    """The answers to one part, level by level, in the order of its keys."""
-    answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
-    level = answers.column("level").to_numpy()
-    edges = np.searchsorted(level, [*levels, levels.stop])
-    return [np.frombuffer(b"".join(answers.column("totals")[a:b].to_pylist()), dtype=np.int64)
-            for a, b in zip(edges, edges[1:], strict=False)]
-
-
 def score(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out`` and the scores of every document.
 
@@ -159,55 +213,58 @@ def score(documents: DataFrame) -> DataFrame:
     parts = size // PART_BYTES + 1
     dealt = documents.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text", "held_out")
-    counts, gains = range(DEPTH + 1), range(DEPTH + 1, 2 * DEPTH + 1)
-    asked = pa.schema([("level", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()),
-                       ("keys", pa.binary()), ("amounts", pa.binary())])
-
-    def count(texts: pa.Table) -> pa.Table:
-        part, number = Part(texts, parts), texts.column("part")[0].as_py()
-        return pa.Table.from_pylist([row for level in counts for row in part.ask(
-            number, level, part.keys[level],
-            np.bincount(part.at[level][part.counted], minlength=len(part.keys[level])))], schema=asked)
-
-    counted = save(dealt.groupBy("part").applyInArrow(count, ASKED).groupBy("level", "bucket").applyInArrow(
-        _add_up, ANSWERS), "sequence-counts")
-    sums = counted.agg(F.sum("tokens"), F.sum("words")).first()
+    numbered = save(dealt.groupBy("part").applyInArrow(_number, NUMBERED), "numbered-words")
+
+    def count_words(numbered: pa.Table) -> pa.Table:
+        part = Part(numbered, parts)
+        taught = part.at[0][part.counted[part.taught[part.counted]]]
+        return pa.Table.from_pylist(part.ask(0, part.keys[0], np.bincount(taught, minlength=len(part.keys[0]))), schema=ASKED_ARROW)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        return save(asked.groupBy("level", "bucket").applyInArrow(_add_up, ANSWERS), "sequence-totals")
+
+    answers = answered(numbered.groupBy("part").applyInArrow(count_words, ASKED))
+    sums = answers.agg(F.sum("tokens"), F.sum("words")).first()
     tokens, words = sums[0] or 0, sums[1] or 0
 
-    def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        part, number, rows = Part(texts, parts), texts.column("part")[0].as_py(), []
-        totals = _totals(answers, counts)
-        shorter = part.frequency(part.taught, totals, tokens, words)
-        for length in range(1, DEPTH + 1):
-            chance = part.chance(part.taught, length, totals, shorter, own=1)
-            worth = np.rint(1000 * np.log2(chance / shorter))       # whole numbers add up alike in any order
-            again = totals[length - 1] >= 2
-            worth = np.bincount(part.at[length - 1][part.taught - 1], worth, minlength=len(again))
-            rows += part.ask(number, DEPTH + length, part.keys[length - 1][again], worth[again])
-            shorter = chance
-        return pa.Table.from_pylist(rows, schema=asked)
-
-    weighed = save(dealt.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(weigh, ASKED).groupBy(
-        "level", "bucket").applyInArrow(_add_up, ANSWERS), "context-gains")
-
-    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        part = Part(texts, parts)
-        totals, worth = _totals(answers, counts), _totals(answers, gains)
-        chance = base = part.frequency(part.tokens, totals, tokens, words)
-        for length in range(1, DEPTH + 1):
-            retained = totals[length - 1] >= 2
-            retained[retained] = worth[length - 1] > 0
-            after = part.chance(part.tokens, length, totals, chance)
-            chance = np.where(retained[part.at[length - 1][part.tokens - 1]], after, chance)
-        known = totals[0][part.at[0][part.tokens]] > 0
-        first = np.cumsum(part.sizes) - part.sizes
+    def with_answers(function, schema: str) -> DataFrame:
+        return numbered.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(function, schema)
+
+    def questions(length: int):
+        """What each part asks once its sequences of ``length`` + 1 words are counted."""
+
+        def ask(numbered: pa.Table, answers: pa.Table) -> pa.Table:
+            part, rows = Part(numbered, parts, answers, length, length - 1), []
+            if length:
+                again = part.totals[length - 1][:-1] >= 2
+                rows += part.ask(DEPTH + length, part.keys[length - 1][again], part.worth(length, tokens, words)[again])
+            if length < DEPTH:
+                positions, sequences = part.longer()
+                keys = np.unique(sequences)
+                taught, n = np.unique(sequences[part.taught[positions]], return_counts=True)
+                amounts = np.zeros(len(keys), dtype=np.int64)
+                amounts[np.searchsorted(keys, taught)] = n
+                rows += part.ask(length + 1, keys, amounts)
+            return pa.Table.from_pylist(rows, schema=ASKED_ARROW)
+
+        return ask
+
+    for length in range(DEPTH + 1):
+        answers = answers.unionByName(answered(with_answers(questions(length), ASKED)))
+
+    def scored(numbered: pa.Table, answers: pa.Table) -> pa.Table:
+        part = Part(numbered, parts, answers, DEPTH, DEPTH)
+        sizes = part.lengths - DEPTH - 1
+        first = np.cumsum(sizes) - sizes
+        known = part.totals[0][part.at[0][part.tokens]] > 0
+        base, tree = (np.log10(part.chances(part.tokens, tokens, words, length)) for length in (0, DEPTH))
         return pa.table({
-            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": part.sizes,
-            "n_known": np.add.reduceat(known.astype(np.int64), first), "train_tokens": np.full(len(texts), tokens),
-            "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(chance), first)})
+            "doc_id": numbered.column("doc_id").combine_chunks().flatten(),
+            "held_out": numbered.column("held_out").combine_chunks().flatten(), "n_tokens": sizes.astype(np.int64),
+            "n_known": np.add.reduceat(known.astype(np.int64), first), "train_tokens": np.full(len(sizes), tokens),
+            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(tree, first)})
 
-    answers = counted.unionByName(weighed)
-    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scored, SCORES)
+    return with_answers(scored, SCORES)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

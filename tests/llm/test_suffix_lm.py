@@ -27,29 +27,26 @@ def plain_scores(rows):
 
     def chance(t, i, d, shorter, own):
         before, n = seen[tuple(t[i - d:i])] - own, follow[tuple(t[i - d:i + 1])] - own
-        prior = SPREAD * max(before, 1) ** GROWTH
+        prior = SPREAD * before ** GROWTH
         return (n + prior * shorter) / (before + prior)
 
     def frequency(word):
         return (words[word] + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
 
-    for t, i in positions:
+    def likely(t, i, longest, own):
         q = frequency(t[i])
-        for d in range(1, DEPTH + 1):
-            longer = chance(t, i, d, q, 1)
-            worth[tuple(t[i - d:i])] += round(1000 * math.log2(longer / q))
-            q = longer
-    scores = []
-    for t in texts:
-        total = 0.0
-        for i in range(DEPTH + 1, len(t)):
-            q = frequency(t[i])
-            for d in range(1, DEPTH + 1):
-                context = tuple(t[i - d:i])
-                if seen[context] >= 2 and worth[context] > 0:
-                    q = chance(t, i, d, q, 0)
-            total += math.log10(q)
-        scores.append(total)
+        for d in range(1, longest + 1):
+            context = tuple(t[i - d:i])
+            if seen[context] >= 2 and worth[context] > 0:
+                q = chance(t, i, d, q, own)
+        return q
+
+    for d in range(1, DEPTH + 1):
+        for t, i in positions:
+            if seen[tuple(t[i - d:i])] >= 2:
+                shorter = likely(t, i, d - 1, 1)
+                worth[tuple(t[i - d:i])] += round(1000 * math.log2(chance(t, i, d, shorter, 1) / shorter))
+    scores = [sum(math.log10(likely(t, i, DEPTH, 0)) for i in range(DEPTH + 1, len(t))) for t in texts]
     return scores
 
 

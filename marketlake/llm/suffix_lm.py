@@ -49,7 +49,7 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
 
 
 def _number(texts: pa.Table) -> pa.Table:
-    """One row for all texts of a part: its distinct words in order, and every text as their numbers.
+    """One row for all texts of a part: its distinct words as they come, and every text as their numbers.
 
     ``DEPTH`` + 1 starts lead each text, so that its first words have contexts.
     """
@@ -59,11 +59,8 @@ def _number(texts: pa.Table) -> pa.Table:
     for text in texts.column("text"):
         words = [*lead, *(text.as_py() or "").encode().lower().split(), END]
         found.append(np.array(list(map(place.__getitem__, words)), dtype=np.int32))
-    words = sorted(place)
-    rank = np.empty(len(words), dtype=np.int32)
-    rank[[place[w] for w in words]] = np.arange(len(words))
     return pa.Table.from_pylist([{
-        "part": texts.column("part")[0].as_py(), "words": b" ".join(words), "ids": rank[np.concatenate(found)].tobytes(),
+        "part": texts.column("part")[0].as_py(), "words": b" ".join(place), "ids": _planes(np.concatenate(found)),
         "lengths": list(map(len, found)), "doc_id": texts.column("doc_id").to_pylist(),
         "held_out": texts.column("held_out").to_pylist()}], schema=NUMBERED_ARROW)
 
@@ -86,7 +83,7 @@ class Part:
         order = np.argsort(self.bucket(hashes), kind="stable")
         self.words, rank = [self.words[i] for i in order], np.empty(len(order), dtype=np.int32)
         rank[order] = np.arange(len(order))
-        flat = rank[np.frombuffer(row["ids"], dtype=np.int32)]
+        flat = rank[_from_planes(row["ids"], np.int32)]
         self.lengths = numbered.column("lengths").combine_chunks().flatten().to_numpy()
         starts = np.cumsum(self.lengths) - self.lengths
         counted = np.ones(len(flat), dtype=bool)
@@ -130,7 +127,7 @@ class Part:
         edges = [*first, len(keys)]
         return [{
             "level": level, "bucket": int(bucket), "part": self.number, "amounts": _pack(amounts[a:b]),
-            "keys": b" ".join(self.words[a:b]) if level == 0 else keys[a:b].tobytes(),
+            "keys": b" ".join(self.words[a:b]) if level == 0 else _planes(keys[a:b]),
         } for bucket, a, b in zip(buckets, edges, edges[1:], strict=False)]
 
     def after(self, length: int, at: np.ndarray, shorter: np.ndarray, own: int) -> np.ndarray:
@@ -164,6 +161,15 @@ class Part:
         return np.bincount(self.at[length - 1][at - 1], bits, minlength=len(self.keys[length - 1])).astype(np.int64)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All numbers' first bytes, then their second ones, and so on: alike bytes side by side compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _pack(amounts: np.ndarray) -> bytes:
     """Whole numbers in as few bytes as the largest needs, led by their type."""
     narrow = amounts.astype(np.min_scalar_type(-int(np.abs(amounts).max()) - 1))
@@ -187,7 +193,7 @@ def _add_up(asked: pa.Table) -> pa.Table:
         place: dict[bytes, int] = {START: 0}
         index = np.array([place.setdefault(w, len(place)) for row in asked.column("keys") for w in row.as_py().split(b" ")])
     else:
-        _, index = np.unique(np.frombuffer(b"".join(asked.column("keys").to_pylist()), dtype=np.uint64), return_inverse=True)
+        _, index = np.unique(np.concatenate([_from_planes(row, np.uint64) for row in asked.column("keys").to_pylist()]), return_inverse=True)
     amounts = [_unpack(row) for row in asked.column("amounts").to_pylist()]
     sums = np.bincount(index, np.concatenate(amounts)).astype(np.int64)
     if asked.column("level")[0].as_py() == 0:
@@ -240,7 +246,7 @@ def score(documents: DataFrame) -> DataFrame:
                 rows += part.ask(DEPTH + length, part.keys[length - 1][again], part.worth(length, tokens, words)[again])
             if length < DEPTH:
                 positions, sequences = part.longer()
-                keys = np.unique(sequences)
+                keys, _ = np.unique(sequences, return_counts=True)      # sorts, which is faster than hashing
                 taught, n = np.unique(sequences[part.taught[positions]], return_counts=True)
                 amounts = np.zeros(len(keys), dtype=np.int64)
                 amounts[np.searchsorted(keys, taught)] = n

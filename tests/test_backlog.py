@@ -42,3 +42,15 @@ def test_commands_start_each_job(spark, sf_small, tmp_path, capsys):
         messages = spark.read.parquet(f"{sf_small}/{table}.parquet").filter(F.col("topic") == topic).count()
         assert spark.read.schema("event_id string").parquet(f"{out}/bronze").count() == messages
         assert f"{messages} messages in" in capsys.readouterr().out
+
+
+def test_a_batch_holds_messages_of_about_the_same_time(spark, sf_small, tmp_path):
+    source, checkpoint = f"{tmp_path}/source", f"{tmp_path}/checkpoint"
+    topic = spark.read.parquet(f"{sf_small}/json_messages.parquet").filter("topic = 'price_ticks'")
+    topic.orderBy(F.xxhash64("topic", "partition", "offset")).coalesce(1).write.parquet(source)
+    report = backlog.ingest(spark, source, f"{tmp_path}/bronze", checkpoint, "price_ticks", 25)
+    assert report.batches == -(-topic.count() // 25)
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .schema(topic.schema).parquet(f"{checkpoint}/spool").groupBy(F.input_file_name())
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).orderBy("first", "last").collect())
+    assert all(a["last"] <= b["first"] for a, b in zip(files, files[1:]))

@@ -31,6 +31,12 @@ def test_an_error_is_raised_once_all_jobs_have_ended():
     assert at_once(lambda: 1, lambda: 2) == [1, 2]
 
 
+def test_silver_builds_of_ticks_and_trades(spark, sf_small, tmp_path, monkeypatch):
+    _meeting(monkeypatch, silver, "build_silver", 2)
+    silver.build_all_silver(spark, *[read_table(spark, sf_small, t) for t in ("tick_bronze", "trade_bronze")], str(tmp_path))
+    assert all(spark.read.parquet(f"{tmp_path}/{table}").count() for table in silver.SILVER_TABLES)
+
+
 def test_rewrites_of_small_partitions_use_all_cores(spark, tmp_path, monkeypatch):
     cores, table = spark.sparkContext.defaultParallelism, str(tmp_path / "table")
     for _ in range(2):

@@ -31,6 +31,12 @@ def test_an_error_is_raised_once_all_jobs_have_ended():
     assert at_once(lambda: 1, lambda: 2) == [1, 2]
 
 
+@pytest.mark.parametrize("spec, table", [(silver.TICKS, "tick_bronze"), (silver.TRADES, "trade_bronze")])
+def test_metric_tables_of_a_silver_build(spark, sf_small, tmp_path, monkeypatch, spec, table):
+    _meeting(monkeypatch, silver, "write_table", len(spec.metrics), lambda rows, path, *more: path.endswith(tuple(spec.metrics)))
+    assert not silver.build_silver(spark, read_table(spark, sf_small, table), str(tmp_path), spec).isEmpty()
+
+
 def test_silver_builds_of_ticks_and_trades(spark, sf_small, tmp_path, monkeypatch):
     _meeting(monkeypatch, silver, "build_silver", 2)
     silver.build_all_silver(spark, *[read_table(spark, sf_small, t) for t in ("tick_bronze", "trade_bronze")], str(tmp_path))

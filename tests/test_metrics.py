@@ -89,3 +89,8 @@ def test_open_close_within_low_high(spark, sf_small):
                         & (F.col("close") >= F.col("low")) & (F.col("close") <= F.col("high"))))
     bad = bad.filter(~F.isnan("high"))
     assert bad.count() == 0
+
+
+def test_latency_counts_each_trade_once_not_once_a_window(spark, sf_small):
+    plan = pm.latency_metrics(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "Generate explode" in plan

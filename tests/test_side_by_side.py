@@ -50,3 +50,10 @@ def test_rewrites_of_small_partitions_use_all_cores(spark, tmp_path, monkeypatch
     _meeting(monkeypatch, partitions, "compact_partition", cores)
     done = partitions.compact_small_partitions(spark, table, min_files=2)
     assert done.filter("rewritten AND files_after = 1").count() == cores
+
+
+def test_metric_streams(spark, sf_small, tmp_path, monkeypatch):
+    _meeting(monkeypatch, ss, "append_to_files", 3, lambda rows, path, *more: "/silver/trade_" in path and "_metrics" in path)
+    written = streams.silver_metric_streams(spark, table_path(sf_small, "trade_bronze"), TRADE_SCHEMA, trade_rule, silver.TRADES,
+                                            ss.TRADE_METRIC_STREAMS, str(tmp_path))
+    assert list(written) == list(ss.TRADE_METRIC_STREAMS)
